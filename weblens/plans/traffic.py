@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weblens.operators import parsing, report
-from weblens.operators.parsing import CLEAN_HITS_SQL
+from weblens.operators.parsing import CLEAN_HITS_SQL, REJECT_REASON_COUNTS_SQL
 from weblens.operators.report import DAILY_REPORT_BODY_SQL
 from weblens.plans import common
 
