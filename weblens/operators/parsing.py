@@ -26,25 +26,24 @@ REASON_BAD_TIME = "bad_time"
 VALUE_COLUMNS = ["partition", "offset", "arrival", "line"]
 
 
-def message_values(messages: DataFrame, topic: str = TRACKER_TOPIC) -> DataFrame:
+def message_values(messages: DataFrame, topic: str = TRACKER_TOPIC, dedupe: bool = True) -> DataFrame:
     """Tracker messages as text lines, one row per queue position.
 
     Keeps ``topic`` only, decodes the payload as UTF-8 (invalid bytes become
     U+FFFD, a null payload stays null) and drops copies of a message read
     twice under the same (partition, offset).  A redelivery under a new
     offset is a separate message.  The dedup shuffles on the queue position,
-    which is uniformly spread.
+    which is uniformly spread; on a stream it keeps every position seen in
+    the state store, so copies are dropped however far apart they come.
+    Consumers that are insensitive to copies may pass ``dedupe=False``.
     """
-    return (
-        messages.where(F.col("topic") == F.lit(topic))
-        .select(
-            "partition",
-            "offset",
-            F.col("timestamp").alias("arrival"),
-            utf8_text(F.col("value")).alias("line"),
-        )
-        .dropDuplicates(["partition", "offset"])
+    values = messages.where(F.col("topic") == F.lit(topic)).select(
+        "partition",
+        "offset",
+        F.col("timestamp").alias("arrival"),
+        utf8_text(F.col("value")).alias("line"),
     )
+    return values.dropDuplicates(["partition", "offset"]) if dedupe else values
 
 
 def classify(values: DataFrame) -> DataFrame:
@@ -65,6 +64,11 @@ def classify(values: DataFrame) -> DataFrame:
     )
 
 
+def hits_from_classified(classified: DataFrame) -> DataFrame:
+    """Accepted rows of :func:`classify` as hits (with the raw ``_token``)."""
+    return _hits_from_classified(classified)
+
+
 def _hits_from_classified(classified: DataFrame) -> DataFrame:
     sstime = F.get(F.col("_p"), 2).cast("bigint")
     return (
@@ -112,7 +116,12 @@ def session_fields(values: DataFrame) -> DataFrame:
 
 def rejected_lines(values: DataFrame) -> DataFrame:
     """Messages that cannot be parsed, with the first rule they break."""
-    return classify(values).where(F.col("reason").isNotNull()).select(
+    return rejects_from_classified(classify(values))
+
+
+def rejects_from_classified(classified: DataFrame) -> DataFrame:
+    """Rejected rows of :func:`classify`."""
+    return classified.where(F.col("reason").isNotNull()).select(
         "partition", "offset", "arrival", "line", "reason"
     )
 
