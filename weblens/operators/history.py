@@ -197,12 +197,25 @@ def identity_match(left: DataFrame, right: DataFrame) -> list[Column]:
     return [left[c].eqNullSafe(right[c]) for c in HIT_IDENTITY]
 
 
+def one_per_identity(hits: DataFrame) -> DataFrame:
+    """One row per hit identity (nulls equal): the one with the smallest
+    (arrival, partition, offset, row_key), so reruns choose the same row."""
+    cols = [c for c in hits.columns if c not in HIT_IDENTITY]
+    order = F.struct(*[c for c in ("arrival", "partition", "offset", "row_key") if c in hits.columns])
+    return (
+        hits.groupBy(*HIT_IDENTITY)
+        .agg(F.min_by(F.struct(*cols), order).alias("_r"))
+        .select(*HIT_IDENTITY, "_r.*")
+        .select(*hits.columns)
+    )
+
+
 def merge_new_hits(spark: SparkSession, hits: DataFrame, path: str) -> None:
     """Append to the history at ``path`` the hits whose identity it does not
     hold yet, each identity once.  Rerunning with the same hits adds
     nothing.  The lookup reads only the day folders the new hits touch.
     """
-    fresh = hits.dropDuplicates(HIT_IDENTITY)
+    fresh = one_per_identity(hits)
     try:
         stored = read_history(spark, path)
     except Exception:
