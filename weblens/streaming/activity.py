@@ -47,7 +47,7 @@ class ActivityBatch:
         try:
             raw = f"{self.out}/activity"
             earlier = spark.read.schema(ACTIVITY_DDL).parquet(raw) if _exists(spark, raw) else None
-            write_batch(presence, raw, batch_id, ["reporttime"])
+            write_batch(presence, raw, batch_id, ["reporttime"], cluster_by=["kind", "key"])
             days = presence.select("reporttime").distinct()
             if earlier is not None:
                 earlier = earlier.where(F.col(BATCH_COLUMN) < batch_id)
@@ -60,7 +60,7 @@ class ActivityBatch:
                 days = days.unionByName(lost).distinct()
             rows = report_from_presence(read_activity(spark, self.out)).join(
                 days, "reporttime", "left_semi")
-            write_batch(rows.select(*REPORT_COLUMNS), f"{self.out}/day_report", batch_id)
+            write_batch(rows.select(*REPORT_COLUMNS), f"{self.out}/day_report", batch_id, small=True)
         finally:
             presence.unpersist()
 

@@ -43,13 +43,25 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
+                cluster_by: list[str] | None = None, small: bool = False) -> None:
     """Write one micro-batch's rows into ``path``, replacing whatever an
     earlier attempt of the same batch wrote: the batch id is the last
-    partition column and only the partitions present are overwritten."""
+    partition column and only the partitions present are overwritten.
+
+    ``cluster_by`` range-partitions and sorts the rows first (after the
+    partition columns), so each task writes a contiguous stretch into few
+    folders.  ``small`` marks output bounded by a handful of rows per day
+    (counters), written as one file.
+    """
     from pyspark.sql import functions as F
 
     parts = [*(partition_by or []), BATCH_COLUMN]
+    if small:
+        df = df.coalesce(1)
+    elif cluster_by or partition_by:
+        order = [*(partition_by or []), *(cluster_by or [])]
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     (
         df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
