@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from weblens.operators import parsing
@@ -18,8 +19,13 @@ def values(spark: SparkSession, root: str) -> DataFrame:
     return parsing.message_values(messages(spark, root))
 
 
-def hits(spark: SparkSession, root: str) -> DataFrame:
-    return parsing.clean_hits(values(spark, root))
+def hits(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
+    """Cleaned hits of the message table.  With ``reuse`` the parsed hits
+    are kept (memory, spilling to disk) for plans that read them in many
+    branches; lost blocks are rebuilt from the scan.  Identical calls share
+    one cache entry."""
+    out = parsing.clean_hits(values(spark, root))
+    return out.persist(StorageLevel.MEMORY_AND_DISK) if reuse else out
 
 
 def stored_history(spark: SparkSession, root: str) -> DataFrame:

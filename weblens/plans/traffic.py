@@ -74,7 +74,7 @@ def daily_vv_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_report_half_day(spark: SparkSession, root: str) -> DataFrame:
-    return report.daily_report_half_day(common.hits(spark, root))
+    return report.daily_report_half_day(common.hits(spark, root, reuse=True))
 
 
 def daily_report_in_zone(spark: SparkSession, root: str, zone: str = "Asia/Shanghai") -> DataFrame:
