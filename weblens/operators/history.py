@@ -27,6 +27,12 @@ from weblens.schemas import HISTORY_FIELDS, HIT_COLUMNS, HIT_IDENTITY, STORED_HI
 MAX_TIME_MS = 9_999_999_999_999
 
 
+# Times of exactly 13 digits (2001 to 2286) order the same as text and as
+# numbers, which lets a time range also bound the text columns.
+_MIN_13_DIGITS = 10**12
+_MAX_13_DIGITS = 10**13
+
+
 def _time_range(lo: int | None, hi: int | None) -> Column:
     t = digits_to_long(F.col("sstime"))
     cond = t.isNotNull()
@@ -34,6 +40,14 @@ def _time_range(lo: int | None, hi: int | None) -> Column:
         cond = cond & (t >= F.lit(lo))
     if hi is not None:
         cond = cond & (t < F.lit(hi))
+    if lo is not None and _MIN_13_DIGITS <= lo and (hi is None or hi <= _MAX_13_DIGITS):
+        # Every row in range has a 13-digit time, so the same bounds hold on
+        # the text time and on the row key that starts with it ("T_..." sorts
+        # after "T").  These are plain comparisons Parquet can prune with.
+        text = (F.col("sstime") >= F.lit(str(lo))) & (F.col("row_key") >= F.lit(str(lo)))
+        if hi is not None and hi < _MAX_13_DIGITS:
+            text = text & (F.col("sstime") < F.lit(str(hi))) & (F.col("row_key") < F.lit(str(hi)))
+        cond = text & cond
     return cond
 
 
