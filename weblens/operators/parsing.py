@@ -32,18 +32,22 @@ def message_values(messages: DataFrame, topic: str = TRACKER_TOPIC, dedupe: bool
     Keeps ``topic`` only, decodes the payload as UTF-8 (invalid bytes become
     U+FFFD, a null payload stays null) and drops copies of a message read
     twice under the same (partition, offset).  A redelivery under a new
-    offset is a separate message.  The dedup shuffles on the queue position,
-    which is uniformly spread; on a stream it keeps every position seen in
-    the state store, so copies are dropped however far apart they come.
-    Consumers that are insensitive to copies may pass ``dedupe=False``.
+    offset is a separate message.
+
+    A copy is the same row again, so in batch the dedup is a ``distinct``
+    over the raw columns: a hash aggregate keyed on the queue position and
+    payload bytes, shuffled on a uniformly spread key, with no sort.  On a
+    stream it is a stateful ``dropDuplicates`` on the position that keeps
+    every position seen, so copies are dropped however far apart they
+    come.  Consumers that are insensitive to copies may pass
+    ``dedupe=False``.
     """
-    values = messages.where(F.col("topic") == F.lit(topic)).select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival"),
-        utf8_text(F.col("value")).alias("line"),
+    raw = messages.where(F.col("topic") == F.lit(topic)).select(
+        "partition", "offset", F.col("timestamp").alias("arrival"), "value"
     )
-    return values.dropDuplicates(["partition", "offset"]) if dedupe else values
+    if dedupe:
+        raw = raw.dropDuplicates(["partition", "offset"]) if raw.isStreaming else raw.distinct()
+    return raw.select("partition", "offset", "arrival", utf8_text(F.col("value")).alias("line"))
 
 
 def classify(values: DataFrame) -> DataFrame:
