@@ -66,3 +66,10 @@ def test_cells_pivot_back_to_rows(spark, small):
     cells = keyed.rows_to_cells(loaded).withColumn("version", F.lit(1))
     back = keyed.cells_to_rows(cells, qualifiers=["name", "age"])
     assert rows(back) == rows(loaded.select("row_key", "name", "age"))
+
+
+def test_binary_cells_round_trip(spark, small):
+    from weblens.sources.tables import read_cells
+
+    cells = read_cells(spark, f"{small}/profile_cells.parquet")
+    assert rows(keyed.cells_from_binary(keyed.cells_to_binary(cells))) == rows(cells)

@@ -156,3 +156,16 @@ def test_backfill_matches_sql_and_reruns(spark, small, tmp_path):
     assert rows(spark.read.parquet(f"{out}/report")) == first
     assert spark.read.parquet(f"{out}/history").count() == n
     assert first == sql_rows(small, REPORT_AND_HISTORY_SQL)
+
+
+def test_first_seen_with_watermark_keeps_timely_hits(spark, small, tmp_path):
+    # In event-time order nothing is late, so an evicting watermark changes nothing.
+    src = str(tmp_path / "src")
+    msgs = spark.read.parquet(table_path(small, "weblog_messages"))
+    msgs.coalesce(1).write.parquet(src)
+    out, ckpt = str(tmp_path / "fs"), str(tmp_path / "c")
+    run_to_end(live.start_daily_first_seen(file_messages(spark, src), out, ckpt, AVAILABLE_NOW,
+                                           watermark_delay="3650 days"))
+    presence = report.key_presence(common.hits(spark, small))
+    want = presence.where("kind IN ('visitor', 'session')").select("reporttime", "kind", "key")
+    assert rows(live.read_daily_first_seen(spark, out)) == rows(want)
