@@ -34,20 +34,23 @@ def message_values(messages: DataFrame, topic: str = TRACKER_TOPIC, dedupe: bool
     twice under the same (partition, offset).  A redelivery under a new
     offset is a separate message.
 
-    A copy is the same row again, so in batch the dedup is a ``distinct``
-    over the raw columns: a hash aggregate keyed on the queue position and
-    payload bytes, shuffled on a uniformly spread key, with no sort.  On a
+    A copy is the same row again, so in batch the dedup is a ``distinct``:
+    a hash aggregate keyed on the queue position and the line, shuffled on
+    a uniformly spread key, with no sort.  On a
     stream it is a stateful ``dropDuplicates`` on the position that keeps
     every position seen, so copies are dropped however far apart they
     come.  Consumers that are insensitive to copies may pass
     ``dedupe=False``.
     """
-    raw = messages.where(F.col("topic") == F.lit(topic)).select(
-        "partition", "offset", F.col("timestamp").alias("arrival"), "value"
+    values = messages.where(F.col("topic") == F.lit(topic)).select(
+        "partition", "offset", F.col("timestamp").alias("arrival"),
+        utf8_text(F.col("value")).alias("line"),
     )
-    if dedupe:
-        raw = raw.dropDuplicates(["partition", "offset"]) if raw.isStreaming else raw.distinct()
-    return raw.select("partition", "offset", "arrival", utf8_text(F.col("value")).alias("line"))
+    if not dedupe:
+        return values
+    # Decoding before the dedup keeps the decoded line a plain column, so
+    # parsing filters pushed below the dedup do not decode again.
+    return values.dropDuplicates(["partition", "offset"]) if values.isStreaming else values.distinct()
 
 
 def classify(values: DataFrame) -> DataFrame:
@@ -73,26 +76,31 @@ def hits_from_classified(classified: DataFrame) -> DataFrame:
     return _hits_from_classified(classified)
 
 
+def _only(classified: DataFrame, accepted: bool, fields: list) -> DataFrame:
+    """Rows of one status, projected to ``fields``.
+
+    Written as a generator over a zero- or one-element array rather than a
+    filter: a filter would be pushed below the parsing projections with the
+    split expressions copied into it, splitting each line many times."""
+    keep = F.col("reason").isNull() if accepted else F.col("reason").isNotNull()
+    return classified.select(F.inline(F.when(keep, F.array(F.struct(*fields)))))
+
+
 def _hits_from_classified(classified: DataFrame) -> DataFrame:
     sstime = F.get(F.col("_p"), 2).cast("bigint")
-    return (
-        classified.where(F.col("reason").isNull())
-        .select(
-            "partition",
-            "offset",
-            "arrival",
-            F.get(F.col("_f"), 0).alias("url"),
-            F.get(F.col("_f"), 1).alias("urlname"),
-            F.get(F.col("_f"), 13).alias("uvid"),
-            F.get(F.col("_p"), 0).alias("ssid"),
-            F.get(F.col("_p"), 1).alias("sscount"),
-            sstime.alias("sstime"),
-            F.get(F.col("_f"), 15).alias("cip"),
-            F.get(F.col("_f"), 14).alias("_token"),
-        )
-        .withColumn("ts", instant(F.col("sstime")))
-        .withColumn("reporttime", utc_date(F.col("sstime")))
-    )
+    return _only(classified, True, [
+        "partition",
+        "offset",
+        "arrival",
+        F.get(F.col("_f"), 0).alias("url"),
+        F.get(F.col("_f"), 1).alias("urlname"),
+        F.get(F.col("_f"), 13).alias("uvid"),
+        F.get(F.col("_p"), 0).alias("ssid"),
+        F.get(F.col("_p"), 1).alias("sscount"),
+        sstime.alias("sstime"),
+        F.get(F.col("_f"), 15).alias("cip"),
+        F.get(F.col("_f"), 14).alias("_token"),
+    ]).withColumn("ts", instant(F.col("sstime"))).withColumn("reporttime", utc_date(F.col("sstime")))
 
 
 def clean_hits(values: DataFrame) -> DataFrame:
@@ -125,9 +133,7 @@ def rejected_lines(values: DataFrame) -> DataFrame:
 
 def rejects_from_classified(classified: DataFrame) -> DataFrame:
     """Rejected rows of :func:`classify`."""
-    return classified.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "arrival", "line", "reason"
-    )
+    return _only(classified, False, ["partition", "offset", "arrival", "line", "reason"])
 
 
 def reject_reason_counts(values: DataFrame) -> DataFrame:
