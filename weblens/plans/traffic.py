@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weblens.operators import parsing, report
-from weblens.operators.parsing import CLEAN_HITS_SQL, REJECT_REASON_COUNTS_SQL
+from weblens.operators.parsing import CLEAN_HITS_SQL
 from weblens.operators.report import DAILY_REPORT_BODY_SQL
 from weblens.plans import common
 
@@ -86,6 +86,9 @@ def daily_key_presence(spark: SparkSession, root: str) -> DataFrame:
     return report.key_presence(common.hits(spark, root))
 
 
+# DuckDB SQL for the validation summary.
+REJECT_REASON_COUNTS_SQL = parsing.REJECT_REASON_COUNTS_SQL
+
 # DuckDB SQL stating the documented report over the raw message table.
 DAILY_REPORT_SQL = (
     "WITH " + CLEAN_HITS_SQL + "," + DAILY_REPORT_BODY_SQL + "\nSELECT * FROM report"

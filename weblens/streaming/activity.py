@@ -22,7 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 from weblens.operators.report import KIND_IP, KIND_VISITOR, key_presence, report_from_presence
 from weblens.operators import parsing
 from weblens.schemas import REPORT_COLUMNS
-from weblens.streaming.common import BATCH_COLUMN, DEFAULT_TRIGGER, with_trigger, write_batch
+from weblens.streaming.common import (
+    BATCH_COLUMN,
+    DEFAULT_TRIGGER,
+    has_data,
+    with_trigger,
+    write_batch,
+)
 
 ACTIVITY_DDL = "kind STRING, key STRING, hits BIGINT, reporttime DATE, batch BIGINT"
 DAY_REPORT_DDL = (
@@ -46,7 +52,7 @@ class ActivityBatch:
         presence = key_presence(hits).persist()
         try:
             raw = f"{self.out}/activity"
-            earlier = spark.read.schema(ACTIVITY_DDL).parquet(raw) if _exists(spark, raw) else None
+            earlier = spark.read.schema(ACTIVITY_DDL).parquet(raw) if has_data(spark, raw) else None
             write_batch(presence, raw, batch_id, ["reporttime"], cluster_by=["kind", "key"])
             days = presence.select("reporttime").distinct()
             if earlier is not None:
@@ -65,11 +71,6 @@ class ActivityBatch:
             presence.unpersist()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from weblens.streaming.common import has_data
-    return has_data(spark, path)
-
-
 def start_activity(messages: DataFrame, out: str, checkpoint: str,
                    trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     values = parsing.message_values(messages)
