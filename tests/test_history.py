@@ -70,3 +70,18 @@ def test_replay_merge_is_idempotent(spark, small, tmp_path):
     assert hist.read_history(spark, out).count() == summary.count()
     r = summary.agg(F.sum("copies").alias("n")).first()
     assert r.n == hits.count() + stored.count()
+
+
+def test_scan_written_prunes_days(spark, small, tmp_path):
+    out = str(tmp_path / "written")
+    got = history.history_scan_written(spark, small, out=out)
+    hits = common.hits(spark, small)
+    want = hits.where((F.col("sstime") >= history.WRITTEN_LO) & (F.col("sstime") < history.WRITTEN_HI)
+                      & (F.col("cip") == history.DEFAULT_IP))
+    assert rows(got.drop("row_key")) == rows(want.select(*HIT_COLUMNS))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(reporttime" in plan
+    # A range that ends exactly at midnight does not read the next day.
+    lo, hi = 1772409600000, 1772496000000
+    one_day = hist.scan_written(hist.read_history(spark, out), lo, hi)
+    assert {str(r.reporttime) for r in one_day.collect()} <= {"2026-03-02"}

@@ -193,6 +193,25 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*HIT_COLUMNS, "row_key")
 
 
+def scan_written(history: DataFrame, lo: int, hi: int, uvid: str | None = None,
+                 ssid: str | None = None, cip: str | None = None) -> DataFrame:
+    """Hits of the typed history with ``lo <= sstime < hi`` and the given
+    ids (exact).  The event-time range is also stated on the day partition
+    column, which Catalyst cannot derive from ``sstime`` itself, so only the
+    day folders in range are listed and read; the ``sstime`` bounds then
+    prune row groups of the time-sorted files."""
+    cond = (
+        (F.col("reporttime") >= F.date_from_unix_date(F.lit(lo // 86_400_000)))
+        & (F.col("reporttime") <= F.date_from_unix_date(F.lit((hi - 1) // 86_400_000)))
+        & (F.col("sstime") >= F.lit(lo))
+        & (F.col("sstime") < F.lit(hi))
+    )
+    for column, value in (("uvid", uvid), ("ssid", ssid), ("cip", cip)):
+        if value is not None:
+            cond = cond & (F.col(column) == F.lit(value))
+    return history.where(cond)
+
+
 def identity_summary(hits: DataFrame, history: DataFrame) -> DataFrame:
     """Per hit identity over new hits and stored history: whether each side
     has it and how many rows of both carry it (nulls compare equal)."""
