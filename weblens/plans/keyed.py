@@ -165,3 +165,34 @@ SELECT row_key,
   max(value) FILTER (WHERE family = 'cf1' AND qualifier = 'age') AS age
 FROM after GROUP BY row_key
 """
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line for the loader and the range printer::
+
+        python -m weblens.plans.keyed load --lines PATH --table PATH --output PATH
+        python -m weblens.plans.keyed print --table PATH --start 2 --stop 4 --output PATH
+    """
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Keyed profile table jobs.")
+    sub = parser.add_subparsers(dest="job", required=True)
+    load = sub.add_parser("load", help="apply profile lines as puts; write a new table version")
+    load.add_argument("--lines", required=True)
+    load.add_argument("--table", required=True)
+    load.add_argument("--output", required=True)
+    show = sub.add_parser("print", help="print name:age for a half-open row-key range")
+    show.add_argument("--table", required=True)
+    show.add_argument("--start", default=RANGE_START)
+    show.add_argument("--stop", default=RANGE_STOP)
+    show.add_argument("--output", required=True)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"weblens-keyed-{args.job}").getOrCreate()
+    if args.job == "load":
+        load_profiles(spark, args.lines, args.table, args.output)
+    else:
+        print_range(spark, args.table, args.start, args.stop, args.output)
+
+
+if __name__ == "__main__":
+    main()
