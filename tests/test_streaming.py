@@ -169,3 +169,26 @@ def test_first_seen_with_watermark_keeps_timely_hits(spark, small, tmp_path):
     presence = report.key_presence(common.hits(spark, small))
     want = presence.where("kind IN ('visitor', 'session')").select("reporttime", "kind", "key")
     assert rows(live.read_daily_first_seen(spark, out)) == rows(want)
+
+
+def test_state_store_default_respects_session(spark):
+    from weblens.streaming.common import (
+        ROCKSDB_PROVIDER,
+        STATE_PROVIDER_CONF,
+        prefer_rocksdb_state,
+    )
+
+    before = spark.conf.get(STATE_PROVIDER_CONF, None)
+    hdfs = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    try:
+        spark.conf.set(STATE_PROVIDER_CONF, hdfs)
+        prefer_rocksdb_state(spark)
+        assert spark.conf.get(STATE_PROVIDER_CONF) == hdfs
+        spark.conf.unset(STATE_PROVIDER_CONF)
+        prefer_rocksdb_state(spark)
+        assert spark.conf.get(STATE_PROVIDER_CONF) == ROCKSDB_PROVIDER
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER_CONF)
+        else:
+            spark.conf.set(STATE_PROVIDER_CONF, before)

@@ -26,7 +26,7 @@ from weblens.streaming.common import (
     BATCH_COLUMN,
     DEFAULT_TRIGGER,
     has_data,
-    with_trigger,
+    start_stream,
     write_batch,
 )
 
@@ -76,7 +76,7 @@ def start_activity(messages: DataFrame, out: str, checkpoint: str,
     values = parsing.message_values(messages)
     writer = values.writeStream.foreachBatch(ActivityBatch(out)).option(
         "checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    return start_stream(writer, trigger)
 
 
 def read_day_report(spark: SparkSession, out: str) -> DataFrame:

@@ -11,6 +11,10 @@ DEFAULT_TRIGGER = "5 seconds"
 AVAILABLE_NOW = "available_now"
 BATCH_COLUMN = "batch"
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 
 def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     """``trigger`` is a processing-time interval such as ``"5 seconds"``, or
@@ -20,6 +24,27 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names a provider.
+
+    The dedup and first-sighting states grow with the number of distinct
+    keys; RocksDB holds them off the JVM heap, on local disk, and with
+    changelog checkpointing each batch uploads only what changed.  A query
+    restarted from a checkpoint keeps the provider recorded there.
+    """
+    if spark.conf.get(STATE_PROVIDER_CONF, None) is None:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+        if spark.conf.get(CHANGELOG_CONF, None) is None:
+            spark.conf.set(CHANGELOG_CONF, "true")
+
+
+def start_stream(writer: DataStreamWriter, trigger: str) -> StreamingQuery:
+    """Start a streaming query with :func:`with_trigger`, keeping its state
+    in RocksDB unless the session says otherwise."""
+    prefer_rocksdb_state(SparkSession.active())
+    return with_trigger(writer, trigger).start()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
