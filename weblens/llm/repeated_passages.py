@@ -36,7 +36,7 @@ WINDOW, RUN = 13, 3
 #: Buckets for each of the session's shuffle partitions.
 BUCKETS = 4
 #: Documents whose strings are sent together: at most this many characters.
-TOGETHER = 64_000_000
+TOGETHER = 12_000_000
 _odd = np.random.default_rng(3).integers(1, 2**63, WINDOW, dtype="u8") | np.uint64(1)
 
 
@@ -73,7 +73,7 @@ def super_kmers(words: list[bytes], ends: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _packed(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    squeeze = zstandard.ZstdCompressor(level=1)
+    squeeze = zstandard.ZstdCompressor(level=3)
 
     def send(docs: list[int], texts: list[list[bytes]]) -> pa.RecordBatch:
         ends = np.cumsum([len(x) for x in texts])
