@@ -8,10 +8,11 @@ are rounded so that no length is used more often than it occurs.  What is left
 is laid end to end greedily and cut at the windows' ends.  The last tokens go
 into sequences whose size is a power of two, so nothing is padded.
 
-Only the histogram reaches the driver, and its size is fixed: one count per
-remainder length and SALT.  Documents are dealt out by remainder length and
-salt, so that many copies of one length spread over tasks, and stream through
-them; the place of a document follows from its rank among those of its length.
+Texts are tokenised once, into a table in the shared folder.  Only the histogram
+of remainders reaches the driver, and its size is fixed: one count per length
+and salt.  Documents are dealt out by length and salt, so that many copies of
+one length spread over tasks, and stream through them; the place of a document
+follows from its rank among those of its length.
 
 Defined results: a null text counts as empty and becomes the end token alone;
 repeated rows are packed one by one; an empty table gives no pieces.  Of the
@@ -30,9 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from weblens.session import new_work_dir
+
 SALTS = 16
 #: Words whose ids a worker keeps; it starts anew beyond them.
 KEPT_WORDS = 1_000_000
+#: New words encoded in one call.
+TOGETHER = 1000
 #: Partners tried for the longest remainder of a three-piece combination.
 SPREAD = 4
 STEPS = 300
@@ -42,22 +47,44 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens big
 
 class Words(dict):
     """word -> its ids as the bytes of unsigned 16- or 32-bit integers.  Texts
-    are cut at white space, which no token spans."""
+    are cut at white space, which no token spans.  New words are encoded many
+    at a time, with a mark between them."""
+
+    MARK = "\0"
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4"
+        self.mark = self._ids(self.MARK)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.type)
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.type).tobytes()
+        ids = self[word] = self._ids(word.decode()).tobytes()
         return ids
 
-    def encode(self, text: str | None, end: int) -> bytes:
-        return b"".join([*map(self.__getitem__, (text or "").encode().split()), np.array([end], self.type).tobytes()])
+    def learn(self, found: set[bytes]) -> None:
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        new = [w for w in found.difference(self) if b"\0" not in w]
+        for at in range(0, len(new), TOGETHER) if len(self.mark) == 1 else ():
+            part = new[at:at + TOGETHER]
+            ids = self._ids(f" {self.MARK} ".join(x.decode() for x in part))
+            ends = np.r_[np.flatnonzero(ids == self.mark[0]), len(ids)]
+            joined, size = ids.tobytes(), ids.itemsize
+            start = 0
+            for word, end in zip(part, (ends * size).tolist()):
+                self[word] = joined[start:end]
+                start = end + size
+
+    def encode(self, texts: list[str | None], end: int) -> list[bytes]:
+        words = [(x or "").encode().split() for x in texts]
+        self.learn(set().union(*words))
+        last = np.array([end], self.type).tobytes()
+        return [b"".join([*map(self.__getitem__, x), last]) for x in words]
 
 
 @lru_cache(1)
@@ -75,7 +102,7 @@ def tokenised(docs: DataFrame, path: str, end: int, window: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [known.encode(x, end) for x in part["text"].to_pylist()]
+                ids = known.encode(part["text"].to_pylist(), end)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), pa.array(ids, pa.binary()), pa.array([len(x) // size for x in ids], pa.int64())],
                     ["doc_id", "ids", "tokens"])
@@ -178,7 +205,9 @@ def pack(docs: DataFrame, path: str | None = None, end: int = 2, window: int = 4
     ``offset``.  ``path``: the tokenizer's file, which every worker must have;
     ``end``: the token that closes a document."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokens = tokenised(docs, path, end, window)
+    stored = new_work_dir(docs.sparkSession, "tokens")
+    tokenised(docs, path, end, window).write.parquet(stored)
+    tokens = docs.sparkSession.read.parquet(stored)
     counts, whole = np.zeros((2, window, SALTS), int)
     groups = tokens.groupBy("rest", "salt").agg(F.count("*").alias("n"), F.sum(F.floor(F.col("tokens") / window)).alias("whole"))
     for r in groups.collect():  # at most window * SALTS rows
