@@ -35,7 +35,7 @@ from weblens.session import new_work_dir
 
 SALTS = 16
 #: Words whose ids a worker keeps; it starts anew beyond them.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_500_000
 #: New words encoded in one call.
 TOGETHER = 1000
 #: Partners tried for the longest remainder of a three-piece combination.
@@ -58,6 +58,8 @@ class Words(dict):
         self.tokenizer.encode_special_tokens = True
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4"
         self.mark = self._ids(self.MARK)
+        #: Whether a comma or full stop after letters has ids of its own.
+        self.closing = all([*self._ids(f"ab{x}")] == [*self._ids("ab"), *self._ids(x)] for x in ",.")
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.type)
@@ -66,10 +68,11 @@ class Words(dict):
         ids = self[word] = self._ids(word.decode()).tobytes()
         return ids
 
-    def learn(self, found: set[bytes]) -> None:
+    def learn(self, new: list[bytes]) -> None:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        new = [w for w in found.difference(self) if b"\0" not in w]
+        closed = [w for w in new if self.closing and w[-1:] in (b",", b".") and w[:-1].decode().isalpha()]
+        new = list({*new}.difference(closed).union(w[:-1] for w in closed if w[:-1] not in self))
         for at in range(0, len(new), TOGETHER) if len(self.mark) == 1 else ():
             part = new[at:at + TOGETHER]
             ids = self._ids(f" {self.MARK} ".join(x.decode() for x in part))
@@ -79,12 +82,16 @@ class Words(dict):
             for word, end in zip(part, (ends * size).tolist()):
                 self[word] = joined[start:end]
                 start = end + size
+        for word in closed:
+            self[word] = self[word[:-1]] + self[word[-1:]]
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         words = [(x or "").encode().split() for x in texts]
-        self.learn(set().union(*words))
+        found = [[*map(self.get, x)] for x in words]
+        new = {w for x, ids in zip(words, found) if None in ids for w, i in zip(x, ids) if i is None}
+        self.learn([w for w in new if b"\0" not in w])
         last = np.array([end], self.type).tobytes()
-        return [b"".join([*map(self.__getitem__, x), last]) for x in words]
+        return [b"".join([*(map(self.__getitem__, x) if None in ids else ids), last]) for x, ids in zip(words, found)]
 
 
 @lru_cache(1)

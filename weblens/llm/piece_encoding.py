@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -34,6 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPACE = "▁"
+#: Any normal form changes this text.
+PROBE = " \ufb01\uff21\u2460\t  e\u0301 \u212b\u00ad X  "
 #: Words whose ids a worker keeps; it starts anew beyond them.
 KEPT_WORDS = 1_000_000
 
@@ -50,9 +53,15 @@ class Pieces(dict):
         self.text = {i: model.id_to_piece(i) for i in plain}
         self.score = {i: model.get_score(i) for i in plain}
         self.ids = {x: i for i, x in self.text.items()}
+        self.known = {x for x in self.ids if len(x) == 1}
+        #: Characters that stand side by side in some piece.
+        self.beside = {x[k:k + 2] for x in self.ids for k in range(len(x) - 1)}
         #: Merged models number their pieces downwards from 0.
         self.merged = all(s == int(s) for s in self.score.values())
+        self.halves = {i: self.last_merge(x) for i, x in self.text.items()} if self.merged else {}
         self.fits_after = {}
+        #: Models that leave texts as they are, but for spaces.
+        self.plain = model.normalize(PROBE) == SPACE + PROBE.replace(" ", SPACE)
         self.automaton = ahocorasick.Automaton()
         for i, x in self.text.items():
             self.automaton.add_word(x, (i, len(x)))
@@ -64,61 +73,81 @@ class Pieces(dict):
         self.bytes = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
                       else self.text.get(i, "").replace(SPACE, " ").encode() for i in ids]
 
-    def merge(self, text: str) -> list[int]:
-        """Merges neighbours, best piece first, until none is left to merge."""
-        parts = list(text)
-        while True:
+    def last_merge(self, text: str) -> tuple[int, int] | None:
+        """The two pieces that merging the neighbours of ``text``, best piece
+        first, joins last; None for one character, ``(-1, -1)`` if merging
+        doesn't give one piece."""
+        parts, last = list(text), None
+        while len(parts) > 1:
             best = max(((self.score[i], -k) for k in range(len(parts) - 1) if (i := self.ids.get(parts[k] + parts[k + 1])) is not None), default=None)
             if best is None:
-                return [self.ids.get(x, -1) for x in parts]
+                return -1, -1
             k = -best[1]
+            last = self.ids.get(parts[k], -1), self.ids.get(parts[k + 1], -1)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
-
-    def fits(self, before: int, piece: int) -> bool:
-        """Whether ``piece`` can follow ``before`` (-1: a start)."""
-        key = (before + 1) << 32 | piece
-        known = self.fits_after.get(key)
-        if known is None:
-            pair = [x for x in (before, piece) if x >= 0]
-            known = self.fits_after[key] = not self.merged or self.merge("".join(self.text[x] for x in pair)) == pair
-        return known
+        return last
+
+    def fits(self, left: int, right: int) -> bool:
+        """Whether merging the text of both pieces gives just these two.  Undoes
+        their merges, latest first; at each point, the halves that touch must
+        not have had a better merge with each other than the one undone."""
+        if self.halves[right] == (-1, -1):
+            return False
+        bound = -np.inf  # a merge across happens if its score is above
+        while left >= 0:
+            across = self.ids.get(self.text[left] + self.text[right])
+            if across is not None and self.score[across] > bound:
+                return False
+            a, b = self.halves[left], self.halves[right]
+            if a and (not b or self.score[left] < self.score[right]):
+                left, bound = a[1], self.score[left]
+            elif b:
+                right, bound = b[0], self.score[right] - 0.5  # of equal merges the left one comes first
+            else:
+                break
+        return True
 
     def search(self, word: str) -> list[int]:
-        best: list[tuple | None] = [(0.0, -1, 0)] + [None] * len(word)  # score, last piece, its length
-        at = 0
-
-        def unknown_until(end: int) -> None:
-            """Positions that no piece reaches: their characters have none."""
-            nonlocal at
-            while at < end:
-                at += 1
-                if best[at] is None and best[at - 1] is not None and word[at - 1] not in self.ids:
-                    best[at] = (best[at - 1][0], -1, 1)
-
+        if not self.known.issuperset(word):
+            k = next(k for k, c in enumerate(word) if c not in self.known)
+            return self.search(word[:k]) + [self.byte_ids[b] for b in word[k].encode()] + self.search(word[k + 1:])
+        scores, pieces = [0.0] + [None] * len(word), [-1] * (len(word) + 1)
+        merged, fits_after, score = self.merged, self.fits_after, self.score
         for last, (piece, n) in self.automaton.iter(word):
-            unknown_until(last)
-            before = best[last + 1 - n]
-            if before and self.fits(before[1], piece):
-                score = before[0] + self.score[piece]
-                if best[last + 1] is None or score > best[last + 1][0]:
-                    best[last + 1] = (score, piece, n)
-        unknown_until(len(word))
+            before = scores[last + 1 - n]
+            if before is None:
+                continue
+            if merged:
+                key = (pieces[last + 1 - n] + 1) << 32 | piece
+                fits = fits_after.get(key)
+                if fits is None:
+                    fits = fits_after[key] = self.fits(pieces[last + 1 - n], piece)
+                if not fits:
+                    continue
+            total = before + score[piece]
+            if scores[last + 1] is None or total > scores[last + 1]:
+                scores[last + 1], pieces[last + 1] = total, piece
         out, end = [], len(word)
         while end:
-            _, piece, n = best[end]
-            out += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(word[end - 1].encode())]
-            end -= n
+            out.append(pieces[end])
+            end -= len(self.text[pieces[end]])
         return out[::-1]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
             self.fits_after.clear()
-        ids = self[word] = np.array(self.search(word), "<i4").tobytes()
+        cuts = [k for k in range(1, len(word)) if word[k - 1:k + 1] not in self.beside]
+        if cuts:  # no piece goes across
+            ids = b"".join([self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
+        else:
+            ids = array("i", self.search(word)).tobytes()
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        words = self.words.findall(self.model.normalize(text)) if text else []
+        normal = SPACE + text.replace(" ", SPACE) if self.plain else self.model.normalize(text)
+        words = self.words.findall(normal) if text else []
         return np.frombuffer(b"".join(map(self.__getitem__, words)), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
