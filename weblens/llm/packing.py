@@ -22,8 +22,10 @@ input, ``doc_id`` and ``text`` are used; other columns are ignored.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,6 @@ from weblens.session import new_work_dir
 SALTS = 16
 #: Words whose ids a worker keeps; it starts anew beyond them.
 KEPT_WORDS = 1_500_000
-#: New words encoded in one call.
-TOGETHER = 1000
 #: Partners tried for the longest remainder of a three-piece combination.
 SPREAD = 4
 STEPS = 300
@@ -45,53 +45,52 @@ STEPS = 300
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
+def _signs_of_bytes() -> dict[int, int]:
+    """The characters that byte-level vocabularies write for bytes: visible ones
+    stand for themselves, the others follow from 256 on."""
+    hidden = [*range(33), *range(127, 161), 173]
+    return {byte: 256 + k for k, byte in enumerate(hidden)}
+
+
 class Words(dict):
-    """word -> its ids as the bytes of unsigned 16- or 32-bit integers.  Texts
-    are cut at white space, which no token spans.  New words are encoded many
-    at a time, with a mark between them."""
+    """word -> its ids as the bytes of unsigned 16- or 32-bit integers, filled as
+    words come.  Texts are cut at white space, which no token spans.
 
-    MARK = "\0"
+    Most new words are plain letters.  Tokenizers that put letters in lower case
+    and keep them together get those past their general preparation of texts,
+    which takes most of their time."""
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.type = "<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4"
-        self.mark = self._ids(self.MARK)
-        #: Whether a comma or full stop after letters has ids of its own.
-        self.closing = all([*self._ids(f"ab{x}")] == [*self._ids("ab"), *self._ids(x)] for x in ",.")
+        self.type = "H" if self.tokenizer.get_vocab_size() <= 2**16 else "I"
+        self.signs = _signs_of_bytes()
+        self.direct = all(self.of_letters(x) == self.prepared(x) for x in ("Word", "\u00c4\u00dfe\u0301\u0416", "\u65e5\u672c"))
+        self.closing = self.direct and all(self.prepared(f"ab{x}") == self.prepared("ab") + self.prepared(x) for x in ",.")
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.type)
+    def prepared(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self[word] = self._ids(word.decode()).tobytes()
-        return ids
+    def lowered(self, text: str) -> str:
+        return "".join(map(str.lower, normalize("NFC", text)))
 
-    def learn(self, new: list[bytes]) -> None:
+    def of_letters(self, text: str) -> list[int]:
+        return [x.id for x in self.tokenizer.model.tokenize(self.lowered(text).encode().decode("latin-1").translate(self.signs))]
+
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        closed = [w for w in new if self.closing and w[-1:] in (b",", b".") and w[:-1].decode().isalpha()]
-        new = list({*new}.difference(closed).union(w[:-1] for w in closed if w[:-1] not in self))
-        for at in range(0, len(new), TOGETHER) if len(self.mark) == 1 else ():
-            part = new[at:at + TOGETHER]
-            ids = self._ids(f" {self.MARK} ".join(x.decode() for x in part))
-            ends = np.r_[np.flatnonzero(ids == self.mark[0]), len(ids)]
-            joined, size = ids.tobytes(), ids.itemsize
-            start = 0
-            for word, end in zip(part, (ends * size).tolist()):
-                self[word] = joined[start:end]
-                start = end + size
-        for word in closed:
-            self[word] = self[word[:-1]] + self[word[-1:]]
-
-    def encode(self, texts: list[str | None], end: int) -> list[bytes]:
-        words = [(x or "").encode().split() for x in texts]
-        found = [[*map(self.get, x)] for x in words]
-        new = {w for x, ids in zip(words, found) if None in ids for w, i in zip(x, ids) if i is None}
-        self.learn([w for w in new if b"\0" not in w])
-        last = np.array([end], self.type).tobytes()
-        return [b"".join([*(map(self.__getitem__, x) if None in ids else ids), last]) for x, ids in zip(words, found)]
+        text = word.decode()
+        if self.closing and text[-1] in ",." and self.lowered(text[:-1]).isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = array(self.type, (self.of_letters if self.direct and self.lowered(text).isalpha() else self.prepared)(text)).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None, end: int) -> bytes:
+        return b"".join([*map(self.__getitem__, (text or "").encode().split()), array(self.type, [end]).tobytes()])
 
 
 @lru_cache(1)
@@ -109,7 +108,7 @@ def tokenised(docs: DataFrame, path: str, end: int, window: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = known.encode(part["text"].to_pylist(), end)
+                ids = [known.encode(x, end) for x in part["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), pa.array(ids, pa.binary()), pa.array([len(x) // size for x in ids], pa.int64())],
                     ["doc_id", "ids", "tokens"])
