@@ -36,6 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weblens.llm.batches import small
 from weblens.session import new_work_dir
 
 SHINGLE, SIMILARITY = 5, 0.8
@@ -83,7 +84,7 @@ def sketch(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         out = []
         for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             values = shingles(text)
@@ -141,7 +142,7 @@ def alignment(a: np.ndarray, b: np.ndarray) -> float:
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A leader's row stands before those of its members."""
     own = None
-    for batch in batches:
+    for batch in small(batches):
         out = []
         for leader, member, text in zip(*(batch[c].to_pylist() for c in ("leader", "member", "text"))):
             if leader == member:

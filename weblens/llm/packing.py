@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from weblens.llm.batches import small
 from weblens.session import new_work_dir
 
 SALTS = 16
@@ -105,13 +106,11 @@ def tokenised(docs: DataFrame, path: str, end: int, window: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = words(path)
         size = np.dtype(known.type).itemsize
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = [known.encode(x, end) for x in part["text"].to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].cast(pa.int64()), pa.array(ids, pa.binary()), pa.array([len(x) // size for x in ids], pa.int64())],
-                    ["doc_id", "ids", "tokens"])
+        for batch in small(batches):
+            ids = [known.encode(x, end) for x in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].cast(pa.int64()), pa.array(ids, pa.binary()), pa.array([len(x) // size for x in ids], pa.int64())],
+                ["doc_id", "ids", "tokens"])
 
     made = docs.select("doc_id", "text").mapInArrow(encode, schema)
     return made.withColumns({"rest": (F.col("tokens") % window).cast("int"), "salt": F.pmod(F.xxhash64("doc_id", "tokens"), F.lit(SALTS)).cast("int")})
@@ -223,13 +222,13 @@ def pack(docs: DataFrame, path: str | None = None, end: int = 2, window: int = 4
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, group, rank, sequence = plan.value, None, 0, 0
-        wide = words(path).type
-        for batch in batches:
+        words.cache_clear()  # all texts are stored as ids by now
+        for batch in small(batches):
             out = []
             for doc, ids, n, rest, salt in zip(*(batch[c].to_pylist() for c in ("doc_id", "ids", "tokens", "rest", "salt"))):
                 if group != (rest, salt):
                     group, rank, sequence = (rest, salt), int(here.first_rank[rest, salt]), int(here.first_whole[rest, salt])
-                ids = np.frombuffer(ids, wide).astype("<u4")
+                ids = np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4")
                 at = 0
                 while at + window <= n:
                     out.append((doc, at, window, ids[at:at + window].tobytes(), n, sequence, 0))

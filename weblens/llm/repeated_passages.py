@@ -32,11 +32,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weblens.llm.batches import small
+
 WINDOW, RUN = 13, 3
 #: Buckets for each of the session's shuffle partitions.
-BUCKETS = 4
+BUCKETS = 8
 #: Documents whose strings are sent together: at most this many characters.
-TOGETHER = 12_000_000
+TOGETHER = 6_000_000
 _odd = np.random.default_rng(3).integers(1, 2**63, WINDOW, dtype="u8") | np.uint64(1)
 
 
@@ -94,8 +96,8 @@ def _packed(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
         columns = list(zip(*out)) or [[], []]
         return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.binary())], ["bucket", "packed"])
 
-    for batch in batches:
-        docs, texts, size = [], [], 0
+    docs, texts, size = [], [], 0
+    for batch in small(batches):
         for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             docs.append(doc)
             texts.append((text or "").encode().split())
@@ -103,8 +105,8 @@ def _packed(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
             if size > TOGETHER:
                 yield send(docs, texts)
                 docs, texts, size = [], [], 0
-        if docs:
-            yield send(docs, texts)
+    if docs:
+        yield send(docs, texts)
 
 
 def _equal_windows(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
