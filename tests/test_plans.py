@@ -37,8 +37,8 @@ def test_scans_push_filters(spark, small):
     by_ip = _plan(history.history_by_ip(spark, small))
     assert "EqualTo(cip,100.64.7.9)" in by_ip
     ranged = _plan(history.history_range_scan(spark, small))
-    assert "GreaterThanOrEqual(row_key,1769904000000)" in ranged
-    assert "LessThan(row_key,1770508800000)" in ranged
+    assert "GreaterThanOrEqual(sstime,1769904000000)" in ranged
+    assert "LessThan(sstime,1770508800000)" in ranged
     keys = _plan(keyed.keyed_range_scan(spark, small))
     assert "GreaterThanOrEqual(row_key,2)" in keys and "LessThan(row_key,4)" in keys
 

@@ -8,7 +8,8 @@ from helpers import assert_matches_sql, rows, sql_rows
 
 @pytest.mark.parametrize("name", ["daily_report", "daily_pv", "daily_uv", "daily_vv",
                                   "daily_newip", "daily_newcust", "daily_key_presence",
-                                  "daily_report_half_day", "daily_report_in_zone"])
+                                  "daily_report_half_day", "daily_report_in_zone",
+                                  "daily_report_after_history"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_sql(spark, data_dir, name, folder):
     root = f"{data_dir}/{folder}"

@@ -158,17 +158,41 @@ def test_backfill_matches_sql_and_reruns(spark, small, tmp_path):
     assert first == sql_rows(small, REPORT_AND_HISTORY_SQL)
 
 
-def test_first_seen_with_watermark_keeps_timely_hits(spark, small, tmp_path):
-    # In event-time order nothing is late, so an evicting watermark changes nothing.
-    src = str(tmp_path / "src")
-    msgs = spark.read.parquet(table_path(small, "weblog_messages"))
-    msgs.coalesce(1).write.parquet(src)
-    out, ckpt = str(tmp_path / "fs"), str(tmp_path / "c")
-    run_to_end(live.start_daily_first_seen(file_messages(spark, src), out, ckpt, AVAILABLE_NOW,
-                                           watermark_delay="3650 days"))
-    presence = report.key_presence(common.hits(spark, small))
-    want = presence.where("kind IN ('visitor', 'session')").select("reporttime", "kind", "key")
-    assert rows(live.read_daily_first_seen(spark, out)) == rows(want)
+def test_running_job_keeps_its_report_current(spark, parts, small, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _feed(parts["sf0.001"], src, PARTS // 2)
+    queries = report_job.run_files(spark, src, out, str(tmp_path / "c"), "1 second", dedupe_identity=False)
+    try:
+        for upto in (PARTS // 2, PARTS):
+            _feed(parts["sf0.001"], src, upto)
+            for q in queries:
+                q.processAllAvailable()
+            seen = parsing.clean_hits(parsing.message_values(spark.read.parquet(src)))
+            assert rows(report_job.read_report(spark, out)) == rows(report.daily_report(seen))
+    finally:
+        for q in queries:
+            q.stop()
+
+
+def test_interrupted_seeding_is_finished(spark, small, tmp_path, monkeypatch):
+    history = spark.read.parquet(table_path(small, "weblog_history"))
+    written, write = [], ingest.write_batch
+
+    def fail_second(df, path, *args, **options):
+        if len(written) == 1:
+            written.append(path)
+            raise OSError("lost")
+        written.append(path)
+        write(df, path, *args, **options)
+
+    monkeypatch.setattr(ingest, "write_batch", fail_second)
+    with pytest.raises(OSError):
+        ingest.seed_history(spark, history, str(tmp_path))
+    ingest.seed_history(spark, history, str(tmp_path))
+    ingest.seed_history(spark, history, str(tmp_path))
+    assert len(written) == 4
+    stored = ingest.read_hits(spark, str(tmp_path)).count()
+    assert ingest.read_day_counts(spark, str(tmp_path)).agg({"new_hits": "sum"}).first()[0] == stored
 
 
 def test_state_store_default_respects_session(spark):

@@ -22,13 +22,14 @@ from weblens.functions.text import digits_to_long
 from weblens.functions.time import utc_date
 from weblens.operators.hits import with_row_key
 from weblens.schemas import HISTORY_FIELDS, HIT_COLUMNS, HIT_IDENTITY, STORED_HISTORY_COLUMNS
+from weblens.sources.tables import has_data
 
 # Widest time the text history can carry (13 digits of milliseconds).
 MAX_TIME_MS = 9_999_999_999_999
 
 
 # Times of exactly 13 digits (2001 to 2286) order the same as text and as
-# numbers, which lets a time range also bound the text columns.
+# numbers, which lets a time range also bound the text.
 _MIN_13_DIGITS = 10**12
 _MAX_13_DIGITS = 10**13
 
@@ -42,11 +43,10 @@ def _time_range(lo: int | None, hi: int | None) -> Column:
         cond = cond & (t < F.lit(hi))
     if lo is not None and _MIN_13_DIGITS <= lo and (hi is None or hi <= _MAX_13_DIGITS):
         # Every row in range has a 13-digit time, so the same bounds hold on
-        # the text time and on the row key that starts with it ("T_..." sorts
-        # after "T").  These are plain comparisons Parquet can prune with.
-        text = (F.col("sstime") >= F.lit(str(lo))) & (F.col("row_key") >= F.lit(str(lo)))
+        # its text: plain comparisons that Parquet can prune with.
+        text = F.col("sstime") >= F.lit(str(lo))
         if hi is not None and hi < _MAX_13_DIGITS:
-            text = text & (F.col("sstime") < F.lit(str(hi))) & (F.col("row_key") < F.lit(str(hi)))
+            text = text & (F.col("sstime") < F.lit(str(hi)))
         cond = text & cond
     return cond
 
@@ -249,11 +249,8 @@ def merge_new_hits(spark: SparkSession, hits: DataFrame, path: str) -> None:
     nothing.  The lookup reads only the day folders the new hits touch.
     """
     fresh = one_per_identity(hits)
-    try:
+    if has_data(spark, path):
         stored = read_history(spark, path)
-    except Exception:
-        stored = None
-    if stored is not None:
         days = fresh.select("reporttime").distinct()
         stored = stored.join(days, "reporttime", "left_semi")
         fresh = fresh.join(stored, identity_match(fresh, stored), "left_anti")

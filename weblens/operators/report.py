@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weblens.functions.time import local_date, utc_half_day_start
+from weblens.functions.time import local_date, utc_date, utc_half_day_start
 from weblens.schemas import REPORT_COLUMNS, REPORT_METRICS
 
 KIND_VISITOR = "visitor"
@@ -100,6 +100,26 @@ def daily_report(hits: DataFrame, zone: str = "UTC") -> DataFrame:
     return report_from_presence(key_presence(hits, day)).select(*REPORT_COLUMNS)
 
 
+def daily_report_after_history(hits: DataFrame, history: DataFrame) -> DataFrame:
+    """The daily report of ``hits``, where an IP or visitor is new on its first
+    day over the hits and the stored ``history`` (with ``sstime`` as BIGINT)
+    together, and only if a hit of that day has it."""
+    kinds = (KIND_IP, KIND_VISITOR)
+    presence = key_presence(hits)
+    new = presence.where(F.col("kind").isin(*kinds)).select("kind", "key", F.col("reporttime").alias("hit_day"), F.col("reporttime").alias("day"))
+    old = _stack_keys(history, utc_date(F.col("sstime")), kinds).select(
+        "kind", "key", F.lit(None).cast("date").alias("hit_day"), F.col("reporttime").alias("day"))
+    firsts = (
+        new.unionByName(old).groupBy("kind", "key")
+        .agg(F.min("hit_day").alias("reporttime"), F.min("day").alias("first"))
+        .where("reporttime = first")
+        .groupBy("reporttime")
+        .agg(F.count_if(F.col("kind") == KIND_IP).alias("newip"), F.count_if(F.col("kind") == KIND_VISITOR).alias("newcust"))
+    )
+    rest = report_from_presence(presence).drop("newip", "newcust").join(firsts, "reporttime", "left")
+    return rest.na.fill(0, ["newip", "newcust"]).select(*REPORT_COLUMNS)
+
+
 def daily_pv(hits: DataFrame) -> DataFrame:
     """Page views per day: every hit counts one."""
     return hits.groupBy("reporttime").agg(F.count(F.lit(1)).alias("pv"))

@@ -46,7 +46,7 @@ def merged_history(hits: DataFrame, stored: DataFrame) -> DataFrame:
     new = hist.with_row_key(hits).select(*HIT_COLUMNS, "row_key").withColumn("_rank", F.lit(1))
     both = seed.unionByName(new)
     cols = [c for c in [*HIT_COLUMNS, "row_key"] if c not in HIT_IDENTITY]
-    order = F.struct("_rank", "arrival", "partition", "offset")
+    order = F.struct("_rank", "arrival", "partition", "offset", "row_key")
     return (
         both.groupBy(*HIT_IDENTITY)
         .agg(F.min_by(F.struct(*cols), order).alias("r"))

@@ -8,6 +8,7 @@ from weblens.operators import parsing, report
 from weblens.operators.parsing import CLEAN_HITS_SQL
 from weblens.operators.report import DAILY_REPORT_BODY_SQL
 from weblens.plans import common
+from weblens.sources.tables import history_as_hits
 
 
 def message_values(spark: SparkSession, root: str) -> DataFrame:
@@ -45,6 +46,12 @@ def daily_report(spark: SparkSession, root: str) -> DataFrame:
     return report.daily_report(common.hits(spark, root))
 
 
+def daily_report_after_history(spark: SparkSession, root: str) -> DataFrame:
+    """The report where IPs and visitors known from stored history aren't new."""
+    history = history_as_hits(common.stored_history(spark, root))
+    return report.daily_report_after_history(common.hits(spark, root), history)
+
+
 def daily_pv(spark: SparkSession, root: str) -> DataFrame:
     return report.daily_pv(common.hits(spark, root))
 
@@ -93,6 +100,18 @@ REJECT_REASON_COUNTS_SQL = parsing.REJECT_REASON_COUNTS_SQL
 DAILY_REPORT_SQL = (
     "WITH " + CLEAN_HITS_SQL + "," + DAILY_REPORT_BODY_SQL + "\nSELECT * FROM report"
 )
+DAILY_REPORT_AFTER_HISTORY_SQL = "WITH " + CLEAN_HITS_SQL + """,
+both_ AS (
+  SELECT cip, uvid, reporttime FROM hits
+  UNION ALL
+  SELECT cip, uvid, CAST(epoch_ms(CAST(sstime AS BIGINT)) AS DATE) FROM weblog_history
+  WHERE regexp_full_match(sstime, '[0-9]{1,13}')),
+i AS (SELECT cip, min(reporttime) AS d FROM both_ GROUP BY 1),
+c AS (SELECT uvid, min(reporttime) AS d FROM both_ GROUP BY 1)
+SELECT reporttime, count(*) AS pv, count(DISTINCT h.uvid) AS uv, count(DISTINCT ssid) AS vv,
+       count(DISTINCT h.cip) FILTER (i.d = reporttime) AS newip,
+       count(DISTINCT h.uvid) FILTER (c.d = reporttime) AS newcust
+FROM hits h JOIN i ON i.cip = h.cip JOIN c ON c.uvid = h.uvid GROUP BY 1"""
 DAILY_PV_SQL = "WITH " + CLEAN_HITS_SQL + "\nSELECT reporttime, count(*) AS pv FROM hits GROUP BY 1"
 DAILY_UV_SQL = (
     "WITH " + CLEAN_HITS_SQL

@@ -23,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Only when neither is set, as in local runs and tests, a fresh local
     folder is created and registered, so later calls reuse it.
+    On a cluster that would split the data over the machines' own disks, so
+    there the setting must be given.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
@@ -30,6 +32,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get(LOCAL_ROOT_CONF, None)
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="weblens-")
         spark.conf.set(LOCAL_ROOT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)

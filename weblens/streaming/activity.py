@@ -22,10 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 from weblens.operators.report import KIND_IP, KIND_VISITOR, key_presence, report_from_presence
 from weblens.operators import parsing
 from weblens.schemas import REPORT_COLUMNS
+from weblens.sources.tables import has_data
 from weblens.streaming.common import (
     BATCH_COLUMN,
     DEFAULT_TRIGGER,
-    has_data,
     start_stream,
     write_batch,
 )

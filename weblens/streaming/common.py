@@ -45,29 +45,6 @@ def start_stream(writer: DataStreamWriter, trigger: str) -> StreamingQuery:
     return with_trigger(writer, trigger).start()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists and holds at least one data file."""
-    if not path_exists(spark, path):
-        return False
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    files = p.getFileSystem(conf).listFiles(p, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if name.endswith(".parquet"):
-            return True
-    return False
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
                 cluster_by: list[str] | None = None, small: bool = False) -> None:
     """Write one micro-batch's rows into ``path``, replacing whatever an
