@@ -38,7 +38,7 @@ SPACE = "▁"
 #: Any normal form changes this text.
 PROBE = " \ufb01\uff21\u2460\t  e\u0301 \u212b\u00ad X  "
 #: Words whose ids a worker keeps; it starts anew beyond them.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_500_000
 
 
 class Pieces(dict):
@@ -47,7 +47,8 @@ class Pieces(dict):
     def __init__(self, path: str):
         super().__init__()
         self.model = model = sentencepiece.SentencePieceProcessor(model_file=path)
-        ids = range(model.get_piece_size())
+        self.size = model.get_piece_size()
+        ids = range(self.size)
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.text = {i: model.id_to_piece(i) for i in plain}
@@ -112,21 +113,23 @@ class Pieces(dict):
             k = next(k for k, c in enumerate(word) if c not in self.known)
             return self.search(word[:k]) + [self.byte_ids[b] for b in word[k].encode()] + self.search(word[k + 1:])
         scores, pieces = [0.0] + [None] * len(word), [-1] * (len(word) + 1)
-        merged, fits_after, score = self.merged, self.fits_after, self.score
+        merged, fits_after, score, size = self.merged, self.fits_after, self.score, self.size
         for last, (piece, n) in self.automaton.iter(word):
-            before = scores[last + 1 - n]
-            if before is None:
-                continue
+            end = last + 1
+            before = pieces[end - n]
             if merged:
-                key = (pieces[last + 1 - n] + 1) << 32 | piece
+                if pieces[end] >= 0:  # only one can end here, so there are no scores to compare
+                    continue
+                key = before * size + piece
                 fits = fits_after.get(key)
                 if fits is None:
-                    fits = fits_after[key] = self.fits(pieces[last + 1 - n], piece)
-                if not fits:
-                    continue
-            total = before + score[piece]
-            if scores[last + 1] is None or total > scores[last + 1]:
-                scores[last + 1], pieces[last + 1] = total, piece
+                    fits = fits_after[key] = self.fits(before, piece)
+                if fits:
+                    pieces[end] = piece
+            elif scores[end - n] is not None:
+                total = scores[end - n] + score[piece]
+                if scores[end] is None or total > scores[end]:
+                    scores[end], pieces[end] = total, piece
         out, end = [], len(word)
         while end:
             out.append(pieces[end])
@@ -136,6 +139,7 @@ class Pieces(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
+        if len(self.fits_after) >= KEPT_WORDS:
             self.fits_after.clear()
         cuts = [k for k in range(1, len(word)) if word[k - 1:k + 1] not in self.beside]
         if cuts:  # no piece goes across
