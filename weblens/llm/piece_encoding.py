@@ -52,9 +52,9 @@ class Pieces(dict):
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.text = {i: model.id_to_piece(i) for i in plain}
+        self.length = [len(self.text.get(i, "")) for i in ids]
         self.score = {i: model.get_score(i) for i in plain}
         self.ids = {x: i for i, x in self.text.items()}
-        self.known = {x for x in self.ids if len(x) == 1}
         #: Characters that stand side by side in some piece.
         self.beside = {x[k:k + 2] for x in self.ids for k in range(len(x) - 1)}
         #: Merged models number their pieces downwards from 0.
@@ -108,32 +108,38 @@ class Pieces(dict):
                 break
         return True
 
-    def search(self, word: str) -> list[int]:
-        if not self.known.issuperset(word):
-            k = next(k for k, c in enumerate(word) if c not in self.known)
-            return self.search(word[:k]) + [self.byte_ids[b] for b in word[k].encode()] + self.search(word[k + 1:])
-        scores, pieces = [0.0] + [None] * len(word), [-1] * (len(word) + 1)
-        merged, fits_after, score, size = self.merged, self.fits_after, self.score, self.size
+    def best_path(self, word: str, pieces: list[int]) -> None:
+        """Sets the last piece of the best path to each position."""
+        scores = [0.0] + [-np.inf] * len(word)
+        for last, (piece, n) in self.automaton.iter(word):
+            total = scores[last + 1 - n] + self.score[piece]
+            if total > scores[last + 1]:
+                scores[last + 1], pieces[last + 1] = total, piece
+
+    def merged_path(self, word: str, pieces: list[int]) -> None:
+        """The same for merged models, where one piece fits each position, so
+        that there are no scores to compare."""
+        fits_after, size = self.fits_after, self.size
         for last, (piece, n) in self.automaton.iter(word):
-            end = last + 1
-            before = pieces[end - n]
-            if merged:
-                if pieces[end] >= 0:  # only one can end here, so there are no scores to compare
-                    continue
-                key = before * size + piece
+            if pieces[last + 1] < 0:
+                key = pieces[last + 1 - n] * size + piece
                 fits = fits_after.get(key)
                 if fits is None:
-                    fits = fits_after[key] = self.fits(before, piece)
+                    fits = fits_after[key] = self.fits(pieces[last + 1 - n], piece)
                 if fits:
-                    pieces[end] = piece
-            elif scores[end - n] is not None:
-                total = scores[end - n] + score[piece]
-                if scores[end] is None or total > scores[end]:
-                    scores[end], pieces[end] = total, piece
-        out, end = [], len(word)
+                    pieces[last + 1] = piece
+
+    def search(self, word: str) -> list[int]:
+        """The ids of characters that all stand side by side in pieces, or of one."""
+        if len(word) == 1:
+            return [self.ids[word]] if word in self.ids else [self.byte_ids[b] for b in word.encode()]
+        pieces = [-1] * (len(word) + 1)
+        self.merged_path(word, pieces) if self.merged else self.best_path(word, pieces)
+        out, end, length = [], len(word), self.length
         while end:
-            out.append(pieces[end])
-            end -= len(self.text[pieces[end]])
+            piece = pieces[end]
+            out.append(piece)
+            end -= length[piece]
         return out[::-1]
 
     def __missing__(self, word: str) -> bytes:
@@ -143,10 +149,13 @@ class Pieces(dict):
             self.fits_after.clear()
         cuts = [k for k in range(1, len(word)) if word[k - 1:k + 1] not in self.beside]
         if cuts:  # no piece goes across
-            ids = b"".join([self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
-        else:
-            ids = array("i", self.search(word)).tobytes()
-        self[word] = ids
+            parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+            ids = self[word] = b"".join([self.get(x) or self.searched(x) for x in parts])
+            return ids
+        return self.searched(word)
+
+    def searched(self, part: str) -> bytes:
+        ids = self[part] = array("i", self.search(part)).tobytes()
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -179,7 +188,8 @@ def with_ids(docs: DataFrame, path: str | None = None) -> DataFrame:
         ends = np.cumsum([0, *map(len, ids)], dtype="int32")
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, "<i4"), *ids])))
 
-    return docs.withColumn("ids", encode("text"))
+    # Else Spark encodes the texts again for each use of the ids.
+    return docs.withColumn("ids", encode.asNondeterministic()("text"))
 
 
 def with_decoded(encoded: DataFrame, path: str | None = None) -> DataFrame:
