@@ -157,7 +157,8 @@ def test_packing(docs, texts):
 
 def test_piece_ids_equal_the_librarys(docs, texts):
     model = piece_encoding.pieces(piece_encoding.model_path(None)).model
-    for r in piece_encoding.with_decoded(piece_encoding.with_ids(docs)).collect():
+    apart = piece_encoding.with_decoded(piece_encoding.with_ids(docs)).collect()
+    for r in [*apart, *piece_encoding.with_round_trip(docs).collect()]:
         assert r.ids == model.encode(texts[r.doc_id] or "") and r.decoded == (texts[r.doc_id] or "")
 
 

@@ -59,7 +59,7 @@ def documents_with_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them restores
     the text (it can't where the text holds the model's own space sign)."""
-    encoded = piece_encoding.with_decoded(piece_encoding.with_ids(documents(spark, root).select("doc_id", "text")))
+    encoded = piece_encoding.with_round_trip(documents(spark, root).select("doc_id", "text"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 

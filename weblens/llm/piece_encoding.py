@@ -177,6 +177,11 @@ def model_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)], dtype="int32")
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, "<i4"), *ids])))
+
+
 def with_ids(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``docs`` with the ids of ``text``; ``path``: the model file, which every
     worker must have."""
@@ -184,12 +189,9 @@ def with_ids(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [pieces(path).encode(x or "") for x in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)], dtype="int32")
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, "<i4"), *ids])))
+        return _lists([pieces(path).encode(x or "") for x in texts.to_pylist()])
 
-    # Else Spark encodes the texts again for each use of the ids.
-    return docs.withColumn("ids", encode.asNondeterministic()("text"))
+    return docs.withColumn("ids", encode("text"))
 
 
 def with_decoded(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -202,3 +204,17 @@ def with_decoded(encoded: DataFrame, path: str | None = None) -> DataFrame:
         return pa.array([pieces(path).decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
 
     return encoded.withColumn("decoded", decode("ids"))
+
+
+def with_round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """``docs`` with both ``ids`` and ``decoded``, from one pass over the texts."""
+    path = model_path(path)
+    kind = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+
+    @F.arrow_udf(kind)
+    def both(texts: pa.Array) -> pa.Array:
+        ids = [pieces(path).encode(x or "") for x in texts.to_pylist()]
+        return pa.StructArray.from_arrays([_lists(ids), pa.array([pieces(path).decode(x) for x in ids], pa.string())], kind.names)
+
+    made = docs.withColumn("ids", both("text"))
+    return made.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
