@@ -104,14 +104,18 @@ def cells_to_history(cells: DataFrame) -> DataFrame:
 def global_positions(df: DataFrame, order: str, out: str = "pos") -> DataFrame:
     """Add the 1-based position of each row in ``order`` (unique values).
 
-    The rows are range-partitioned on ``order``; each range is numbered
-    locally, and a tiny table of per-range counts gives each range its
-    starting offset.  No task sees more than one range.
+    The rows are range-partitioned on ``order`` and sorted within each range,
+    the only shuffle of them all.  The generated ids then hold the range (upper
+    bits) and the place in it (lower 33 bits), and a tiny table of per-range
+    counts gives each range its starting offset.  The sorted rows are kept
+    (memory, spilling to disk), so both readers see the same ranges.
     """
-    ranged = df.repartitionByRange(order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(order))
-    ).persist()
+    local = (
+        df.repartitionByRange(order).sortWithinPartitions(order)
+        .withColumn("_id", F.monotonically_increasing_id()).persist()
+        .withColumn("_range", F.shiftright("_id", 33))
+        .withColumn("_local", F.col("_id").bitwiseAND((1 << 33) - 1) + 1)
+    )
     counts = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.select(
         "_range",
