@@ -8,7 +8,8 @@ from weblens.plans import flags, history, keyed, reports, traffic
 BATCH_JOBS = [
     traffic.daily_report, traffic.daily_report_half_day, traffic.daily_report_in_zone,
     traffic.daily_key_presence, traffic.rejected_lines, traffic.duplicate_payloads,
-    flags.hit_flags, flags.hit_flags_arrival, flags.hit_flags_prefix, flags.running_report,
+    flags.hit_flags, flags.hit_flags_arrival, flags.hit_flags_prefix, flags.hit_flags_regex,
+    flags.running_report,
     flags.report_semantics_diff, flags.unseen_in_period, flags.unseen_in_history,
     flags.first_seen_keys, history.history_range_scan, history.history_ordered,
     history.history_dedup, keyed.cells_to_rows, keyed.keyed_range_scan, reports.report_reconcile,
@@ -27,9 +28,16 @@ def test_no_pairs_and_no_python(spark, small, job):
         assert bad not in plan, bad
 
 
-def test_regex_flags_have_no_nested_loops(spark, small):
-    plan = _plan(flags.hit_flags_regex(spark, small))
-    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+@pytest.mark.parametrize("job", [
+    traffic.daily_report, traffic.daily_report_after_history, traffic.daily_report_in_zone,
+    traffic.daily_pv, traffic.daily_uv, traffic.daily_vv, traffic.daily_newip,
+    traffic.daily_newcust, traffic.daily_uv_approx, traffic.daily_vv_approx,
+    flags.new_keys_for_day,
+], ids=lambda j: j.__name__)
+def test_reports_shuffle_no_lines(spark, small, job):
+    text = _plan(job(spark, small))
+    shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("line#" in line for line in shuffles)
 
 
 def test_scans_push_filters(spark, small):

@@ -9,6 +9,9 @@ from weblens.operators import parsing
 from weblens.session import use_utc
 from weblens.sources import tables
 
+# What the daily report needs of a hit.
+REPORT_COLUMNS = ["reporttime", "uvid", "ssid", "cip"]
+
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
@@ -28,6 +31,19 @@ def hits(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
     return out.persist(StorageLevel.MEMORY_AND_DISK) if reuse else out
 
 
+def hits_with_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned hits with the copies of messages read twice, for jobs that
+    count distinct keys or look for first days: copies cannot change these,
+    and nothing is shuffled to drop them."""
+    return parsing.clean_hits(parsing.message_values(messages(spark, root), dedupe=False))
+
+
+def report_hits(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Some columns of the cleaned hits, each queue position once.  Copies are
+    dropped after parsing, so no line is shuffled."""
+    return hits_with_copies(spark, root).select("partition", "offset", *columns).distinct()
+
+
 def stored_history(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return tables.read_stored_history(spark, tables.table_path(root, "weblog_history"))

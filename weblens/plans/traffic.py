@@ -8,6 +8,7 @@ from weblens.operators import parsing, report
 from weblens.operators.parsing import CLEAN_HITS_SQL
 from weblens.operators.report import DAILY_REPORT_BODY_SQL
 from weblens.plans import common
+from weblens.plans.common import REPORT_COLUMNS
 from weblens.sources.tables import history_as_hits
 
 
@@ -43,41 +44,42 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_report(spark: SparkSession, root: str) -> DataFrame:
     """The documented five-metric report per UTC day."""
-    return report.daily_report(common.hits(spark, root))
+    return report.daily_report(common.report_hits(spark, root, *REPORT_COLUMNS))
 
 
 def daily_report_after_history(spark: SparkSession, root: str) -> DataFrame:
     """The report where IPs and visitors known from stored history aren't new."""
     history = history_as_hits(common.stored_history(spark, root))
-    return report.daily_report_after_history(common.hits(spark, root), history)
+    return report.daily_report_after_history(
+        common.report_hits(spark, root, *REPORT_COLUMNS), history)
 
 
 def daily_pv(spark: SparkSession, root: str) -> DataFrame:
-    return report.daily_pv(common.hits(spark, root))
+    return report.daily_pv(common.report_hits(spark, root, "reporttime"))
 
 
 def daily_uv(spark: SparkSession, root: str) -> DataFrame:
-    return report.daily_uv(common.hits(spark, root))
+    return report.daily_uv(common.hits_with_copies(spark, root))
 
 
 def daily_vv(spark: SparkSession, root: str) -> DataFrame:
-    return report.daily_vv(common.hits(spark, root))
+    return report.daily_vv(common.hits_with_copies(spark, root))
 
 
 def daily_newip(spark: SparkSession, root: str) -> DataFrame:
-    return report.daily_newip(common.hits(spark, root))
+    return report.daily_newip(common.hits_with_copies(spark, root))
 
 
 def daily_newcust(spark: SparkSession, root: str) -> DataFrame:
-    return report.daily_newcust(common.hits(spark, root))
+    return report.daily_newcust(common.hits_with_copies(spark, root))
 
 
 def daily_uv_approx(spark: SparkSession, root: str) -> DataFrame:
-    return report.daily_uv_approx(common.hits(spark, root))
+    return report.daily_uv_approx(common.hits_with_copies(spark, root))
 
 
 def daily_vv_approx(spark: SparkSession, root: str) -> DataFrame:
-    return report.daily_vv_approx(common.hits(spark, root))
+    return report.daily_vv_approx(common.hits_with_copies(spark, root))
 
 
 def daily_report_half_day(spark: SparkSession, root: str) -> DataFrame:
@@ -85,12 +87,12 @@ def daily_report_half_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_report_in_zone(spark: SparkSession, root: str, zone: str = "Asia/Shanghai") -> DataFrame:
-    return report.daily_report(common.hits(spark, root), zone=zone)
+    return report.daily_report(common.report_hits(spark, root, "sstime", *REPORT_COLUMNS), zone=zone)
 
 
 def daily_key_presence(spark: SparkSession, root: str) -> DataFrame:
     """Active visitors, sessions and IPs per day, with hit counts."""
-    return report.key_presence(common.hits(spark, root))
+    return report.key_presence(common.report_hits(spark, root, *REPORT_COLUMNS))
 
 
 # DuckDB SQL for the validation summary.
