@@ -71,11 +71,6 @@ def classify(values: DataFrame) -> DataFrame:
     )
 
 
-def hits_from_classified(classified: DataFrame) -> DataFrame:
-    """Accepted rows of :func:`classify` as hits (with the raw ``_token``)."""
-    return _hits_from_classified(classified)
-
-
 def _only(classified: DataFrame, accepted: bool, fields: list) -> DataFrame:
     """Rows of one status, projected to ``fields``.
 
@@ -86,7 +81,8 @@ def _only(classified: DataFrame, accepted: bool, fields: list) -> DataFrame:
     return classified.select(F.inline(F.when(keep, F.array(F.struct(*fields)))))
 
 
-def _hits_from_classified(classified: DataFrame) -> DataFrame:
+def hits_from_classified(classified: DataFrame) -> DataFrame:
+    """Accepted rows of :func:`classify` as hits (with the raw ``_token``)."""
     sstime = F.get(F.col("_p"), 2).cast("bigint")
     return _only(classified, True, [
         "partition",
@@ -110,12 +106,12 @@ def clean_hits(values: DataFrame) -> DataFrame:
     sstime (epoch ms), cip, ts and reporttime (UTC date of sstime).  Text is
     kept exactly as sent.
     """
-    return _hits_from_classified(classify(values)).drop("_token")
+    return hits_from_classified(classify(values)).drop("_token")
 
 
 def session_fields(values: DataFrame) -> DataFrame:
     """The session token of each accepted line, expanded."""
-    return _hits_from_classified(classify(values)).select(
+    return hits_from_classified(classify(values)).select(
         "partition",
         "offset",
         F.col("_token").alias("token"),
@@ -203,9 +199,3 @@ SELECT CAST(arrival AS DATE) AS arrival_day, coalesce(reason, 'ok') AS status,
        count(*) AS lines
 FROM classified GROUP BY 1, 2
 """
-
-SESSION_FIELDS_KEYS_SQL = "WITH " + CLEAN_HITS_SQL + """
-SELECT "partition", "offset", fs[15] AS token, ps[1] AS ssid, ps[2] AS sscount,
-       CAST(ps[3] AS BIGINT) AS sstime, epoch_ms(CAST(ps[3] AS BIGINT)) AS event_time
-FROM classified WHERE reason IS NULL
-"""
