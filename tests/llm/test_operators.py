@@ -132,6 +132,26 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in near_duplicates.without_near_duplicates(docs).collect()) == [1, 4, 7, 8, 9, 10, 11, 12]
 
 
+def test_near_duplicates_in_a_family_of_related_texts(spark):
+    # Each text leaves out some of the same sentences, so common shingles keep their order.
+    pick, sentences, family = random.Random(11), [_prose(100 + k, 12) for k in range(40)], []
+    for _ in range(60):
+        has = [k for k in range(40) if pick.random() > 0.2]
+        family += [has, [k for k in has if k != has[5]]]
+    pick.shuffle(family)
+    rows = [(i, " ".join(sentences[k] for k in has)) for i, has in enumerate(family)]
+    runs = [{tuple(w[k:k + near_duplicates.SHINGLE]) for k in range(len(w) - near_duplicates.SHINGLE + 1)} for w in (t.split() for _, t in rows)]
+    expected = list(range(len(rows)))
+    for i, a in enumerate(runs):
+        for j, b in enumerate(runs[:i]):
+            if len(a & b) >= near_duplicates.SIMILARITY * len(a | b):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if x == high else x for x in expected]
+    made = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {r.doc_id: r.class_id for r in made.collect()} == dict(enumerate(expected))
+    assert len(set(expected)) > 10
+
+
 def test_chain_of_links_is_one_class(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(40, 30)], "a long, b long")
     assert {r.id: r.class_id for r in near_duplicates.classes(links).collect()} == {**dict.fromkeys(range(1, 21), 1), 30: 30, 40: 30}

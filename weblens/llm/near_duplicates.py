@@ -16,6 +16,10 @@ lead from one to the other.
    sequences, within the band of offsets that a similarity of SIMILARITY
    allows.  Similarity is the share of common shingles among all of both.
 4. Linked documents form classes, named by their smallest id.
+5. A leader that fails the alignment says nothing about the rest of its group.
+   So all pairs of a group that agree in half of the orders and stand in
+   different classes are aligned too: first each document with the one most
+   like it, which joins most classes that belong together, then all others.
 
 Defined results: null and blank texts count as empty, and all empty texts are
 copies of each other; texts shorter than a shingle match only equal texts; an
@@ -41,8 +45,10 @@ from weblens.session import new_work_dir
 
 SHINGLE, SIMILARITY = 5, 0.8
 REPEATS = 24
-#: Members of a leader that are aligned with it in one task.
-CHUNK = 500
+#: Leaders whose texts are held together, and members aligned with them in one task.
+LEADERS, CHUNK = 64, 500
+#: Groups are compared in parts of about this many documents, two parts in a task.
+PART = 2000
 _seeds = np.random.default_rng(7).integers(1, 2**63, (2, REPEATS), dtype="u8") | np.uint64(1)
 
 
@@ -119,36 +125,84 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["leader", "member"])
 
 
-def alignment(a: np.ndarray, b: np.ndarray) -> float:
-    """Similarity of two shingle sequences by their longest common subsequence.
-    Places further apart than the band can't be matched in a pair that reaches
-    SIMILARITY, as all shingles between would have to be unmatched."""
+def _pairs_between(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of different classes.  Rows of two parts of a group follow each
+    other; pairs within a part are found where it stands alone, and pairs that
+    agree on several sketches at the first of them."""
+    def result(pairs: list[np.ndarray]) -> pa.RecordBatch:
+        both = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), "i8")
+        return pa.RecordBatch.from_arrays([pa.array(both.min(0)), pa.array(both.max(0))], ["leader", "member"])
+
+    tile, n = None, 0
+    values, known, bands = np.empty((16, REPEATS), "u2"), np.empty((16, 3), "i8"), np.empty((16, REPEATS), "i8")
+    for batch in batches:
+        out, size = [], 0
+        columns = ("band", "sketch", "low", "high", "part", "class_id", "doc_id", "least")
+        sketches = batch["sketches"].flatten().to_numpy().reshape(-1, REPEATS)
+        for *now, part, class_id, doc, least, sketched in zip(*(batch[c].to_pylist() for c in columns), sketches):
+            if tile != now:
+                tile, n = now, 0
+            own = np.frombuffer(least, "u2")
+            if n:
+                alike = (values[:n] == own).sum(1)
+                apart = known[:n, 1] != class_id
+                if now[2] != now[3]:
+                    apart &= known[:n, 2] != part
+                near = np.flatnonzero(apart & (alike * 2 >= REPEATS))
+                if nearest and len(near):
+                    near = near[[alike[near].argmax()]]
+                elif len(near):
+                    near = near[~(bands[near, :now[0]] == sketched[:now[0]]).any(1)]
+                if len(near):
+                    out.append(np.stack([known[near, 0], np.full(len(near), doc)]))
+                    size += len(near)
+            if n == len(values):
+                values, known, bands = (np.concatenate([x, np.empty_like(x)]) for x in (values, known, bands))
+            values[n], known[n], bands[n] = own, (doc, class_id, part), sketched
+            n += 1
+            if size > 100_000:
+                yield result(out)
+                out, size = [], 0
+        yield result(out)
+
+
+def alignment(a: np.ndarray, order: np.ndarray, b: np.ndarray) -> float:
+    """Similarity of two shingle sequences by their longest common subsequence,
+    0 if it is below SIMILARITY for sure; ``order`` sorts ``a``.  Places further
+    apart than the band can't be matched in a pair that reaches SIMILARITY, as
+    all shingles between would have to be unmatched."""
     total = len(a) + len(b)
-    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+    if min(len(a), len(b)) < max(SIMILARITY * max(len(a), len(b)), 1):
         return 0.0
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(i - j) <= total * (1 - SIMILARITY) / (1 + SIMILARITY)
-    j = j[near][np.argsort(i[near])]
-    length = len(j)
-    if length and (np.diff(j) < 0).any():
+    i = order[np.minimum(np.searchsorted(a, b, sorter=order), len(a) - 1)]
+    j = np.flatnonzero(a[i] == b)
+    if len(j) < SIMILARITY * (total - len(j)):
+        return 0.0
+    i = i[j]
+    i = i[np.abs(i - j) <= total * (1 - SIMILARITY) / (1 + SIMILARITY)]
+    length = len(i)
+    if length and (np.diff(i) < 0).any():
         ends: list[int] = []
-        for x in j.tolist():
+        for x in i.tolist():
             k = bisect_left(ends, x)
             ends[k:k + 1] = [x]
         length = len(ends)
-    return length / max(total - length, 1)
+    return length / (total - length)
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A leader's row stands before those of its members."""
-    own = None
+    """The leaders' rows stand before those of their members."""
+    now, own = None, {}
     for batch in small(batches):
         out = []
-        for leader, member, text in zip(*(batch[c].to_pylist() for c in ("leader", "member", "text"))):
-            if leader == member:
-                own = shingles(text)
-            elif alignment(own, shingles(text)) >= SIMILARITY:
-                out.append((leader, member))
+        for *chunk, doc, leaders, text in zip(*(batch[c].to_pylist() for c in ("block", "chunk", "doc_id", "leaders", "text"))):
+            if now != chunk:
+                now, own = chunk, {}
+            values = shingles(text)
+            if leaders is None:
+                own[doc] = values, np.argsort(values)
+            else:
+                out += [(leader, doc) for leader in leaders if alignment(*own[leader], values) >= SIMILARITY]
         columns = list(zip(*out)) or [[], []]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
@@ -159,25 +213,48 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """``leader, member`` from ``doc_id, sketches, least`` of different texts."""
-    entries = texts.select("doc_id", "least", F.posexplode("sketches").alias("band", "sketch"))
+def shared_sketches(texts: DataFrame) -> DataFrame:
+    """``band, sketch, n, doc_id`` of the n > 1 texts that agree on a sketch."""
+    entries = texts.select("doc_id", F.posexplode("sketches").alias("band", "sketch"))
     groups = entries.groupBy("band", "sketch").agg(F.count("*").alias("n")).where("n > 1")
-    shared = entries.join(groups, ["band", "sketch"])
-    central = shared.groupBy("doc_id").agg(F.sum("n").alias("central"))
+    return entries.join(groups, ["band", "sketch"]).select("band", "sketch", "n", "doc_id")
+
+
+def pairs_with_leaders(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """``leader, member`` of different texts."""
+    central = shared.groupBy("doc_id").agg(F.sum("n").alias("central")).join(texts.select("doc_id", "least"), "doc_id")
     ordered = shared.join(central, "doc_id").repartition("band", "sketch").sortWithinPartitions("band", "sketch", F.desc("central"), "doc_id")
     return ordered.select("band", "sketch", "doc_id", "least").mapInArrow(_pairs, "leader bigint, member bigint").distinct()
 
 
+def pairs_between_classes(shared: DataFrame, texts: DataFrame, found: DataFrame, nearest: bool) -> DataFrame:
+    """``leader, member`` of texts that agree in half of the orders and stand in
+    different classes; with ``nearest`` only the most alike for each text."""
+    class_id = F.coalesce("class_id", "doc_id").alias("class_id")
+    placed = shared.join(found, F.col("doc_id") == F.col("id"), "left").select("band", "sketch", "n", "doc_id", class_id)
+    mixed = placed.groupBy("band", "sketch").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a < b")
+    parts = F.ceil(F.col("n") / PART)
+    members = placed.join(mixed.select("band", "sketch"), ["band", "sketch"]).join(texts.select("doc_id", "least", "sketches"), "doc_id").withColumns(
+        {"part": F.pmod(F.xxhash64("doc_id"), parts), "other": F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))})
+    tile = ["band", "sketch", "low", "high"]
+    tiles = members.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).select(*tile, "part", "class_id", "doc_id", "least", "sketches")
+    dealt = tiles.repartition(*tile).sortWithinPartitions(*tile)
+    return dealt.mapInArrow(lambda x: _pairs_between(x, nearest), "leader bigint, member bigint").distinct()
+
+
 def verified_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose texts align."""
-    chunks = pairs.groupBy("leader").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
-    members = pairs.join(chunks, "leader").select("leader", F.pmod(F.xxhash64("member"), "chunks").alias("chunk"), "member")
-    leaders = chunks.select("leader", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"), F.col("leader").alias("member"))
-    needed = members.unionByName(leaders)
-    texts = docs.select(F.col("doc_id").alias("member"), "text").join(needed, "member")
-    dealt = texts.repartition("leader", "chunk").sortWithinPartitions("leader", "chunk", F.col("leader") != F.col("member"))
-    return dealt.select("leader", "member", "text").mapInArrow(_links, "a bigint, b bigint")
+    """The pairs ``a, b`` whose texts align.  A text is sent once to each block
+    of leaders it is paired with, not once for each pair."""
+    blocks = pairs.select("leader").distinct().count() // LEADERS + 1
+    dealt = pairs.withColumn("block", F.pmod(F.xxhash64("leader"), F.lit(blocks)))
+    members = dealt.groupBy("block", "member").agg(F.collect_list("leader").alias("leaders"))
+    chunks = members.groupBy("block").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
+    each = members.join(chunks, "block").select("block", F.pmod(F.xxhash64("member"), "chunks").alias("chunk"), F.col("member").alias("doc_id"), "leaders")
+    leaders = dealt.select("block", F.col("leader").alias("doc_id")).distinct().join(chunks, "block").select(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"), "doc_id", F.lit(None).cast("array<bigint>").alias("leaders"))
+    texts = docs.select("doc_id", "text").join(each.unionByName(leaders), "doc_id")
+    ordered = texts.repartition("block", "chunk").sortWithinPartitions("block", "chunk", F.col("leaders").isNotNull())
+    return ordered.select("block", "chunk", "doc_id", "leaders", "text").mapInArrow(_links, "a bigint, b bigint")
 
 
 def classes(links: DataFrame) -> DataFrame:
@@ -199,6 +276,21 @@ def classes(links: DataFrame) -> DataFrame:
             return found
 
 
+def all_links(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links that join all texts which share a sketch, agree in half of the
+    orders and align."""
+    shared = _written(shared_sketches(texts), "sketches")
+    tested = _written(pairs_with_leaders(shared, texts), "pairs")
+    links = _written(verified_links(tested, docs), "links")
+    tested = tested.select(F.least("leader", "member").alias("leader"), F.greatest("leader", "member").alias("member"))
+    for nearest in (True, False):
+        pairs = pairs_between_classes(shared, texts, classes(links), nearest)
+        pairs = _written(pairs.join(tested, ["leader", "member"], "left_anti"), "pairs")
+        links = links.unionByName(_written(verified_links(pairs, docs), "links"))
+        tested = tested.unionByName(pairs)
+    return links
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every document: the smallest id of the near
     duplicates it belongs to, its own if it has none."""
@@ -207,7 +299,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     copies = signatures.groupBy("digest").agg(F.min("doc_id").alias("first"))
     membership = _written(signatures.select("doc_id", "digest").join(copies, "digest").groupBy("doc_id").agg(F.min("first").alias("first")), "copies")
     texts = signatures.join(membership.where("doc_id = first").select("doc_id"), "doc_id")
-    found = classes(verified_links(candidate_pairs(texts), docs))
+    found = classes(all_links(texts, docs))
     joined = membership.join(found, F.col("first") == F.col("id"), "left")
     return joined.select("doc_id", F.coalesce("class_id", "first").alias("class_id"))
 
