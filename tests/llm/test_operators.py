@@ -87,6 +87,13 @@ def test_secrets(spark):
     assert secret_scan.trigram_query("x(?:abc|de)f") == [["abc", "bcf", "xab"], ["def", "xde"]]
 
 
+def test_long_password_in_a_url(spark):
+    # A credential made up for the test.
+    url = f"https://{'u' * 150}:{'Zz-' * 400}@"
+    found = secret_scan.with_secrets(spark.createDataFrame([(1, f"see {url}host/x")], "doc_id long, text string")).first()
+    assert [(s.kind, s.start, s.end) for s in found.secrets] == [("url_password", 4, 4 + len(url))]
+
+
 def test_pseudonyms(spark):
     # Personal data made up for the test; the second card number fails its check.
     text = "a.b@mail.example.com +1 (783) 555-5762, 4111 1111 1111 1111 4111111111111112 10.2.3.4 2024-02-29 2023-02-29"
