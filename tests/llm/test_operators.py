@@ -139,6 +139,12 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in near_duplicates.without_near_duplicates(docs).collect()) == [1, 4, 7, 8, 9, 10, 11, 12]
 
 
+def test_null_and_repeated_ids_among_near_duplicates(spark):
+    rows = [(None, "no id"), (None, "no id either"), (1, "twice"), (1, "twice"), (2, "once"), (3, "once")]
+    made = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in made.collect()) == [(0, "no id"), (0, "no id either"), (1, "twice"), (2, "once")]
+
+
 def test_near_duplicates_in_a_family_of_related_texts(spark):
     # Each text leaves out some of the same sentences, so common shingles keep their order.
     pick, sentences, family = random.Random(11), [_prose(100 + k, 12) for k in range(40)], []

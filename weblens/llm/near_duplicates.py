@@ -24,8 +24,8 @@ lead from one to the other.
 Defined results: null and blank texts count as empty, and all empty texts are
 copies of each other; texts shorter than a shingle match only equal texts; an
 id that occurs on several rows is one document, whose smallest text by digest
-counts; rows with a null id are left out.  An empty table gives an empty
-result.  Only ``doc_id`` and ``text`` are read.
+counts; rows with a null id have no class, and are kept when near duplicates are
+removed.  An empty table gives an empty result.  Only ``doc_id`` and ``text`` are read.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.llm.batches import small
@@ -305,6 +305,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that have the smallest id of their class."""
+    """The documents that have the smallest id of their class, one row each,
+    and all rows with a null id."""
     kept = near_duplicate_classes(docs).where("doc_id = class_id").select(F.col("doc_id").alias("__kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("__kept"), "left_semi")
+    rows = docs.join(kept, F.col("doc_id") == F.col("__kept"), "left_semi")
+    row = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    return rows.withColumn("__row", row).where("__row = 1").drop("__row").unionByName(docs.where("doc_id IS NULL"))
