@@ -16,6 +16,7 @@ from weblens.llm import (
     piece_encoding,
     pseudonyms,
     quality_rules,
+    ranked_search,
     repeated_passages,
     secret_scan,
     web_archive,
@@ -87,3 +88,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     web_archive.write_archives(spark.read.parquet(table_path(root, "pages")), path)
     return web_archive.capture_index(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents most like each benchmark item, to see which hold it."""
+    return ranked_search.best_documents(spark.read.parquet(table_path(root, "benchmark")), documents(spark, root))
