@@ -19,6 +19,7 @@ from weblens.llm import (
     ranked_search,
     repeated_passages,
     secret_scan,
+    token_alignment,
     web_archive,
 )
 from weblens.session import new_work_dir
@@ -93,3 +94,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents most like each benchmark item, to see which hold it."""
     return ranked_search.best_documents(spark.read.parquet(table_path(root, "benchmark")), documents(spark, root))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens of every document relate."""
+    return token_alignment.with_alignment(documents(spark, root))
