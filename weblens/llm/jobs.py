@@ -19,6 +19,7 @@ from weblens.llm import (
     ranked_search,
     repeated_passages,
     secret_scan,
+    similarity_join,
     token_alignment,
     web_archive,
 )
@@ -99,3 +100,8 @@ def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How two tokenizers' tokens of every document relate."""
     return token_alignment.with_alignment(documents(spark, root))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's component of texts that share most four-word shingles."""
+    return similarity_join.similar_documents(documents(spark, root))

@@ -207,7 +207,8 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored in the shared folder, so that lost executors cost one step at most."""
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -264,13 +265,13 @@ def classes(links: DataFrame) -> DataFrame:
     then to that class's own class, which halves the distances.  Rounds are
     written to the shared folder, so lost executors cost one round at most.
     """
-    both = _written(links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
-    found = _written(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("a")).alias("class_id")), "classes")
+    both = written(links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    found = written(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("a")).alias("class_id")), "classes")
     while True:
         near = both.join(found, both.b == found.id).groupBy("a").agg(F.min("class_id").alias("near"))
         step = found.join(near, found.id == near.a).select("id", F.least("class_id", "near").alias("to"), F.col("class_id").alias("was"))
         up = found.select(F.col("id").alias("to"), F.col("class_id").alias("up"))
-        step = _written(step.join(up, "to").select("id", F.least("to", "up").alias("class_id"), "was"), "classes")
+        step = written(step.join(up, "to").select("id", F.least("to", "up").alias("class_id"), "was"), "classes")
         found = step.select("id", "class_id")
         if step.where("class_id <> was").isEmpty():
             return found
@@ -279,14 +280,14 @@ def classes(links: DataFrame) -> DataFrame:
 def all_links(texts: DataFrame, docs: DataFrame) -> DataFrame:
     """Links that join all texts which share a sketch, agree in half of the
     orders and align."""
-    shared = _written(shared_sketches(texts), "sketches")
-    tested = _written(pairs_with_leaders(shared, texts), "pairs")
-    links = _written(verified_links(tested, docs), "links")
+    shared = written(shared_sketches(texts), "sketches")
+    tested = written(pairs_with_leaders(shared, texts), "pairs")
+    links = written(verified_links(tested, docs), "links")
     tested = tested.select(F.least("leader", "member").alias("leader"), F.greatest("leader", "member").alias("member"))
     for nearest in (True, False):
         pairs = pairs_between_classes(shared, texts, classes(links), nearest)
-        pairs = _written(pairs.join(tested, ["leader", "member"], "left_anti"), "pairs")
-        links = links.unionByName(_written(verified_links(pairs, docs), "links"))
+        pairs = written(pairs.join(tested, ["leader", "member"], "left_anti"), "pairs")
+        links = links.unionByName(written(verified_links(pairs, docs), "links"))
         tested = tested.unionByName(pairs)
     return links
 
@@ -295,9 +296,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every document: the smallest id of the near
     duplicates it belongs to, its own if it has none."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    signatures = _written(docs.mapInArrow(_signatures, "doc_id bigint, digest binary, sketches array<bigint>, least binary"), "signatures")
+    signatures = written(docs.mapInArrow(_signatures, "doc_id bigint, digest binary, sketches array<bigint>, least binary"), "signatures")
     copies = signatures.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    membership = _written(signatures.select("doc_id", "digest").join(copies, "digest").groupBy("doc_id").agg(F.min("first").alias("first")), "copies")
+    membership = written(signatures.select("doc_id", "digest").join(copies, "digest").groupBy("doc_id").agg(F.min("first").alias("first")), "copies")
     texts = signatures.join(membership.where("doc_id = first").select("doc_id"), "doc_id")
     found = classes(all_links(texts, docs))
     joined = membership.join(found, F.col("first") == F.col("id"), "left")
