@@ -7,6 +7,7 @@ links, directly or through others, form a component.
 1. Equal sets are merged first; one document stands for all its copies.
 2. Shingles have one fixed order, rare ones first.  Two sets that link share one
    of their first ``n - ceil(0.85n) + 1`` shingles, so only these are looked up.
+   How far into this order the first shared one stands bounds what they share.
 3. Each document is compared with the first document that has one of these
    shingles.  That joins most similar documents, and makes as many pairs as
    there are entries, however many documents share a shingle.
@@ -34,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -62,6 +63,10 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(out)
 
 
+def digest_of(found: np.ndarray) -> bytes:
+    return hashlib.blake2b(found.tobytes(), digest_size=16).digest()
+
+
 def looked_up(n: int) -> int:
     """How many of n shingles must be looked up: a set that links shares one."""
     return n - -(-PERCENT * n // 100) + 1
@@ -101,24 +106,16 @@ def document_sets(docs: DataFrame) -> DataFrame:
             sets = [shingles(x) for x in batch["text"].to_pylist()]
             rare = [x[np.argsort(level.value[x % np.uint64(SLOTS)], kind="stable")[:looked_up(len(x))]].astype("i8") if len(x) else x.astype("i8") for x in sets]
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets], pa.binary()),
+                batch["doc_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array([digest_of(x) for x in sets], pa.binary()),
                 pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n", "digest", "rare"])
 
     return docs.mapInArrow(work, "doc_id bigint, n bigint, digest binary, rare array<bigint>")
 
 
-def with_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``doc_id, shingles`` of the documents in ``wanted`` (``doc_id, digest``)."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small(batches):
-            sets = [shingles(x).tobytes() for x in batch["text"].to_pylist()]
-            rows = [k for k, (x, digest) in enumerate(zip(sets, batch["digest"].to_pylist())) if hashlib.blake2b(x, digest_size=16).digest() == digest]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows), pa.array([sets[k] for k in rows], pa.binary())], ["doc_id", "shingles"])
-
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id, digest, text`` of the documents in ``wanted`` (``doc_id, digest``)."""
     # Always joined the same way, so that the cost grows with the input alone.
-    joined = docs.hint("merge").join(wanted, "doc_id").select("doc_id", "digest", "text")
-    return joined.mapInArrow(work, "doc_id bigint, shingles binary").dropDuplicates(["doc_id"])
+    return docs.hint("merge").join(wanted, "doc_id").select("doc_id", "digest", "text")
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,10 +124,13 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     now, members, unions = None, {}, {}
     for batch in small(batches):
         out = []
-        for *task, doc, group, groups, own in zip(*(batch[c].to_pylist() for c in ("block", "chunk", "doc_id", "group", "groups", "shingles"))):
+        columns = ("block", "chunk", "doc_id", "group", "groups", "digest", "text")
+        for *task, doc, group, groups, digest, text in zip(*(batch[c].to_pylist() for c in columns)):
             if task != now:
                 now, members, unions = task, {}, {}
-            own = np.frombuffer(own, "u8")
+            own = shingles(text)
+            if digest != digest_of(own):
+                continue  # another text under the same id
             if groups is None:
                 members.setdefault(group, []).append((doc, own))
                 continue
@@ -167,7 +167,7 @@ def _first_link(own: np.ndarray, union: np.ndarray, starts: np.ndarray, whose: n
     return int(ids[good[0]]) if len(good) else None
 
 
-def links(pairs: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+def links(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
     """``a, b``: for each of ``pairs`` (``group, doc_id``) a document of the
     group that links with the other, if there is one.  ``members``: ``group,
     doc_id``.  A document is sent once to each block of groups, not to each group."""
@@ -179,20 +179,25 @@ def links(pairs: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
     each = queries.join(chunks, "block").select("block", F.pmod(F.xxhash64("doc_id"), "chunks").alias("chunk"), "doc_id", F.lit(None).cast("bigint").alias("group"), "groups")
     held = members.join(groups, "group").select(block, "group", "doc_id").join(chunks, "block").select(
         "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"), "doc_id", "group", F.lit(None).cast("array<bigint>").alias("groups"))
-    rows = sets.join(each.unionByName(held), "doc_id").repartition("block", "chunk").sortWithinPartitions("block", "chunk", F.col("groups").isNotNull())
-    return rows.select("block", "chunk", "doc_id", "group", "groups", "shingles").mapInArrow(_linked, "a bigint, b bigint")
+    rows = texts.join(each.unionByName(held), "doc_id").repartition("block", "chunk").sortWithinPartitions("block", "chunk", F.col("groups").isNotNull())
+    return rows.select("block", "chunk", "doc_id", "group", "groups", "digest", "text").mapInArrow(_linked, "a bigint, b bigint")
 
 
 def pairs_with_first(entries: DataFrame) -> DataFrame:
     """``group, doc_id``: each document with the first that has one of its
     shingles, if their sizes allow a link."""
-    first = entries.groupBy("shingle").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("df")).where("df > 1")
+    first = entries.groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "rest")).alias("first"))
     both = entries.join(first, "shingle").where("doc_id <> first.doc_id")
-    return both.where(_sizes_fit(F.col("n"), F.col("first.n"), F.col("first.n"))).select(F.col("first.doc_id").alias("group"), "doc_id").distinct()
+    able = _can_link(F.col("n"), F.col("rest"), F.col("first.n"), F.col("first.n"), F.col("first.rest"))
+    return both.where(able).select(F.col("first.doc_id").alias("group"), "doc_id").distinct()
 
 
-def _sizes_fit(n, least, most):
-    return (100 * n >= PERCENT * least) & (100 * most >= PERCENT * n)
+def _can_link(n: Column, rest: Column, least: Column, most: Column, rests: Column) -> Column:
+    """Whether a set of n shingles can link with one of ``least`` to ``most``, if
+    the first shingle in the fixed order that both have is this one.  It and the
+    ``rest`` after it are then all that they can share."""
+    sizes = (100 * n >= PERCENT * least) & (100 * most >= PERCENT * n)
+    return sizes & ((100 + PERCENT) * F.least(rest, rests) >= PERCENT * (n + least))
 
 
 def groups_of(found: DataFrame, sets: DataFrame) -> DataFrame:
@@ -207,13 +212,14 @@ def groups_of(found: DataFrame, sets: DataFrame) -> DataFrame:
 def pairs_between_components(entries: DataFrame, placed: DataFrame) -> DataFrame:
     """``group, doc_id``: documents and groups of other components that share a
     looked-up shingle.  Of two components the smaller one's documents ask."""
-    rows = entries.select("shingle", "doc_id").join(placed, "doc_id")
+    rows = entries.select("shingle", "doc_id", "rest").join(placed, "doc_id")
     mixed = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     rows = rows.join(mixed, "shingle")
-    matrix = rows.groupBy("shingle", "group", F.col("component").alias("other"), F.col("size").alias("others")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    asking = rows.select("shingle", "doc_id", "n", "component", "size")
-    meet = asking.join(matrix, "shingle").where(F.struct("size", "component") < F.struct(F.col("others").alias("size"), F.col("other").alias("component")))
-    return meet.where(_sizes_fit(F.col("n"), F.col("least"), F.col("most"))).select("group", "doc_id").distinct()
+    matrix = rows.groupBy("shingle", "group", F.col("component").alias("other"), F.col("size").alias("others")).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("rests"))
+    asking = rows.select("shingle", "doc_id", "n", "rest", "component", "size")
+    smaller = (F.col("size") < F.col("others")) | (F.col("size") == F.col("others")) & (F.col("component") < F.col("other"))
+    meet = asking.join(matrix, "shingle").where(smaller & _can_link(*map(F.col, ("n", "rest", "least", "most", "rests"))))
+    return meet.select("group", "doc_id").distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -226,17 +232,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     copies = own.groupBy("digest").agg(F.min("doc_id").alias("first"))
     membership = written(own.join(copies, "digest").select("doc_id", "n", "digest", first.alias("first")), "copies")
     alone = membership.where("doc_id = first AND n > 0").select("doc_id", "digest")
-    entries = made.join(alone, ["doc_id", "digest"]).dropDuplicates(["doc_id"]).select("doc_id", "n", F.explode("rare").alias("shingle"))
+    entries = made.join(alone, ["doc_id", "digest"]).select("doc_id", "n", F.posexplode("rare").alias("before", "shingle"))
+    entries = entries.select("doc_id", "n", (F.col("n") - F.col("before")).alias("rest"), "shingle")
     counted = entries.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1").select("shingle")
     entries = written(entries.join(counted, "shingle"), "entries")
     sizes = entries.select("doc_id", "n").distinct()
-    sets = written(with_shingles(docs, alone.join(sizes.select("doc_id"), "doc_id", "left_semi")), "shingles")
+    texts = written(texts_of(docs, alone.join(sizes.select("doc_id"), "doc_id", "left_semi")), "texts")
 
     pairs = written(pairs_with_first(entries), "pairs")
     leaders = pairs.select("group", F.col("group").alias("doc_id")).distinct()
-    found = written(links(pairs, leaders, sets), "links")
+    found = written(links(pairs, leaders, texts), "links")
     placed = written(groups_of(classes(found), sizes), "groups")
     pairs = written(pairs_between_components(entries, placed), "pairs")
-    found = classes(found.unionByName(written(links(pairs, placed.select("group", "doc_id"), sets), "links")))
+    found = classes(found.unionByName(written(links(pairs, placed.select("group", "doc_id"), texts), "links")))
     joined = membership.join(found, F.col("first") == F.col("id"), "left")
     return joined.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("class_id", "first").alias("component_id"))
