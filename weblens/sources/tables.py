@@ -58,6 +58,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Makes the folder ``path`` if it is missing, so that it can be read as a stream."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists and holds at least one data file."""
     if not path_exists(spark, path):

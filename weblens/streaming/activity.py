@@ -1,16 +1,15 @@
 """Per-day key activity from the stream, so arbitrarily late hits update
 their own day.
 
-Each micro-batch writes its hits' presence rows (reporttime, kind, key,
-hits) under its batch id; the activity table is their sum.  Then the report
-rows of the days the batch touched are recomputed from the activity table:
-the days of its hits, and the days that lost a first sighting to an
-earlier-dated hit of the batch.  Rows are rewritten per batch id, so a
-replay changes nothing.
+Each micro-batch writes its hits' presence rows (reporttime, kind, key, hits)
+under its batch id; the activity table is their sum.  Then page views, visitors
+and sessions of the days that the batch touched are counted anew from the folders
+of these days alone.
 
-The first-day side of that recompute reads the activity of every day for
-the keys involved; the main job (:mod:`weblens.streaming.report_job`) keeps
-first days in the state store instead.
+A second query reads the activity table as a stream and keeps the first day of
+each address and visitor in the state store, which looks up only the keys that
+arrive.  A key that turns out to be older adds one to its new first day and takes
+one from the old.  It sees one row per batch, day and key, however busy the key.
 """
 
 from __future__ import annotations
@@ -19,21 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weblens.operators.report import KIND_IP, KIND_VISITOR, key_presence, report_from_presence
+from weblens.operators.report import KIND_IP, KIND_SESSION, KIND_VISITOR, key_presence
 from weblens.operators import parsing
 from weblens.schemas import REPORT_COLUMNS
-from weblens.sources.tables import has_data
-from weblens.streaming.common import (
-    BATCH_COLUMN,
-    DEFAULT_TRIGGER,
-    start_stream,
-    write_batch,
-)
+from weblens.sources.tables import make_folder
+from weblens.streaming import report_state, snapshots
+from weblens.streaming.common import AVAILABLE_NOW, DEFAULT_TRIGGER, run_to_end, start_stream, write_batch
+from weblens.streaming.positions import ReadPositions
 
 ACTIVITY_DDL = "kind STRING, key STRING, hits BIGINT, reporttime DATE, batch BIGINT"
-DAY_REPORT_DDL = (
-    "reporttime DATE, pv BIGINT, uv BIGINT, vv BIGINT, newip BIGINT, newcust BIGINT, batch BIGINT"
-)
+DAY_COUNTS_DDL = "reporttime DATE, pv BIGINT, uv BIGINT, vv BIGINT"
 
 
 def read_activity(spark: SparkSession, out: str) -> DataFrame:
@@ -45,43 +39,44 @@ def read_activity(spark: SparkSession, out: str) -> DataFrame:
 class ActivityBatch:
     def __init__(self, out: str):
         self.out = out.rstrip("/")
+        self.positions = ReadPositions(f"{self.out}/positions")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        hits = parsing.clean_hits(batch)
-        presence = key_presence(hits).persist()
+        presence = key_presence(parsing.clean_hits(self.positions.keep_unread(batch, batch_id))).persist()
         try:
-            raw = f"{self.out}/activity"
-            earlier = spark.read.schema(ACTIVITY_DDL).parquet(raw) if has_data(spark, raw) else None
-            write_batch(presence, raw, batch_id, ["reporttime"], cluster_by=["kind", "key"])
-            days = presence.select("reporttime").distinct()
+            write_batch(presence, f"{self.out}/activity", batch_id, ["reporttime"], cluster_by=["kind", "key"])
+            days = [r.reporttime for r in presence.select("reporttime").distinct().collect()]
+            touched = read_activity(spark, self.out).where(F.col("reporttime").isin(days))
+            of = lambda kind: F.col("kind") == kind
+            counts = touched.groupBy("reporttime").agg(
+                F.sum(F.when(of(KIND_VISITOR), F.col("hits"))).alias("pv"), F.count_if(of(KIND_VISITOR)).alias("uv"), F.count_if(of(KIND_SESSION)).alias("vv"))
+            earlier = snapshots.read_before(spark, f"{self.out}/day_counts", DAY_COUNTS_DDL, batch_id)
             if earlier is not None:
-                earlier = earlier.where(F.col(BATCH_COLUMN) < batch_id)
-                mine = presence.where(F.col("kind").isin(KIND_IP, KIND_VISITOR)).groupBy(
-                    "kind", "key").agg(F.min("reporttime").alias("low"))
-                before = earlier.join(mine.select("kind", "key"), ["kind", "key"], "left_semi") \
-                    .groupBy("kind", "key").agg(F.min("reporttime").alias("prev"))
-                lost = mine.join(before, ["kind", "key"]).where(F.col("prev") > F.col("low")) \
-                    .select(F.col("prev").alias("reporttime"))
-                days = days.unionByName(lost).distinct()
-            rows = report_from_presence(read_activity(spark, self.out)).join(
-                days, "reporttime", "left_semi")
-            write_batch(rows.select(*REPORT_COLUMNS), f"{self.out}/day_report", batch_id, small=True)
+                counts = counts.unionByName(earlier.where(~F.col("reporttime").isin(days)))
+            snapshots.write(counts, f"{self.out}/day_counts", batch_id)
+            self.positions.record(batch, batch_id)
         finally:
             presence.unpersist()
 
 
 def start_activity(messages: DataFrame, out: str, checkpoint: str,
                    trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    values = parsing.message_values(messages)
-    writer = values.writeStream.foreachBatch(ActivityBatch(out)).option(
-        "checkpointLocation", checkpoint)
-    return start_stream(writer, trigger)
+    """Starts both queries and returns the second; with ``"available_now"`` the
+    first has then run to its end."""
+    spark, out = messages.sparkSession, out.rstrip("/")
+    make_folder(spark, f"{out}/activity")
+    values = parsing.message_values(messages, dedupe=False)
+    first = start_stream(values.writeStream.foreachBatch(ActivityBatch(out)).option("checkpointLocation", f"{checkpoint}/activity"), trigger)
+    if trigger == AVAILABLE_NOW:
+        run_to_end(first)
+    activity = spark.readStream.schema(ACTIVITY_DDL).parquet(f"{out}/activity").where(F.col("kind").isin(KIND_IP, KIND_VISITOR))
+    moves = report_state.first_day_moves(activity.select(F.unix_date("reporttime").alias("day"), "kind", "key"))
+    return report_state.start_events(moves, out, f"{checkpoint}/first_days", trigger)
 
 
 def read_day_report(spark: SparkSession, out: str) -> DataFrame:
-    """Each day's latest recomputed report row."""
-    rows = spark.read.schema(DAY_REPORT_DDL).parquet(f"{out}/day_report")
-    return rows.groupBy("reporttime").agg(
-        F.max_by(F.struct(*REPORT_COLUMNS[1:]), "batch").alias("r")
-    ).select("reporttime", "r.*")
+    """The report as of what both queries have written so far."""
+    counts = snapshots.read_before(spark, f"{out.rstrip('/')}/day_counts", DAY_COUNTS_DDL)
+    firsts = report_state.totals(report_state.read_events(spark, out)).select("reporttime", "newip", "newcust")
+    return counts.join(firsts, "reporttime", "left").fillna(0, ["newip", "newcust"]).select(*REPORT_COLUMNS)
