@@ -9,15 +9,16 @@ lead from one to the other.
 1. Equal texts are merged first; one document stands for all its copies.
 2. Documents that agree on a sketch form a group.  The group is read as a
    sorted stream, most central documents first (those whose sketches most
-   others share).  A document is paired with each leader whose smallest
-   shingles agree with its own in at least half of the orders; if there is
-   none, it becomes a leader.  So a group of n copies gives about n pairs.
+   others share).  A document is paired with each leader that looks alike: its
+   shingles are dealt into BINS bins, and the smallest ones of ALIKE of them
+   agree.  If there is none, it becomes a leader.  So a group of n copies gives
+   about n pairs, and texts only 0.6 alike give almost none.
 3. Each pair is aligned: the longest common subsequence of the two shingle
    sequences, within the band of offsets that a similarity of SIMILARITY
    allows.  Similarity is the share of common shingles among all of both.
 4. Linked documents form classes, named by their smallest id.
 5. A leader that fails the alignment says nothing about the rest of its group.
-   So all pairs of a group that agree in half of the orders and stand in
+   So all pairs of a group that look alike and stand in
    different classes are aligned too: first each document with the one most
    like it, which joins most classes that belong together, then all others.
 
@@ -45,6 +46,8 @@ from weblens.session import new_work_dir
 
 SHINGLE, SIMILARITY = 5, 0.8
 REPEATS = 24
+#: Bins of shingles, and the share of them that must agree.  Of pairs 0.8 alike 99.7% pass, of pairs 0.6 alike 1%.
+BINS, ALIKE = 128, 0.7
 #: Leaders whose texts are held together, and members aligned with them in one task.
 LEADERS, CHUNK = 64, 500
 #: Groups are compared in parts of about this many documents, two parts in a task.
@@ -74,19 +77,21 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def sketch(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each order: the hash of the two smallest shingles in text order, and
-    16 bits of the smallest."""
+    """For each order the hash of the two smallest shingles in text order, and
+    for each bin one byte of its smallest shingle, 0 if it is empty."""
     if len(values) < 2:
         values = np.r_[values, values]
     mixed = values * _seeds[0][:, None]
     mixed ^= mixed >> np.uint64(32)
     rows = np.arange(REPEATS)
     first = mixed.argmin(1)
-    least = mixed[rows, first]
+    bins = np.full(BINS, 2**64 - 1, "u8")
+    np.minimum.at(bins, (mixed[0] >> np.uint64(57)).astype("i8"), mixed[0])
+    least = np.where(bins == 2**64 - 1, 0, 1 + (bins >> np.uint64(20)) % np.uint64(255)).astype("u1")
     mixed[rows, first] = np.uint64(2**64 - 1)
     second = mixed.argmin(1)
     early, late = values[np.minimum(first, second)], values[np.maximum(first, second)]
-    return ((early * _seeds[1]) ^ (late >> np.uint64(1))).astype("i8"), (least >> np.uint64(8)).astype("u2")
+    return ((early * _seeds[1]) ^ (late >> np.uint64(1))).astype("i8"), least
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +99,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             values = shingles(text)
-            sketches, least = sketch(values) if len(values) else (np.empty(0, "i8"), np.empty(0, "u2"))
+            sketches, least = sketch(values) if len(values) else (np.empty(0, "i8"), np.empty(0, "u1"))
             digest = hashlib.blake2b((text or "").encode() if (text or "").strip() else b"", digest_size=16).digest()
             out.append((doc, digest, sketches.tolist(), least.tobytes()))
         columns = list(zip(*out)) or [[]] * 4
@@ -103,17 +108,22 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "digest", "sketches", "least"])
 
 
+def likeness(values: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Share of agreeing bins, of those that either side fills, for each row."""
+    return ((values == own) & (own > 0)).sum(1) / np.maximum(((values | own) > 0).sum(1), 1)
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of a group follow each other.  Keeps the leaders' values only."""
-    group, leaders, values, n = None, [], np.empty((16, REPEATS), "u2"), 0
+    group, leaders, values, n = None, [], np.empty((16, BINS), "u1"), 0
     for batch in batches:
         out = []
         for band, key, doc, least in zip(*(batch[c].to_pylist() for c in ("band", "sketch", "doc_id", "least"))):
             if group != (band, key):
                 group, n = (band, key), 0
                 leaders.clear()
-            own = np.frombuffer(least, "u2")
-            near = np.flatnonzero((values[:n] == own).sum(1) * 2 >= REPEATS) if n else ()
+            own = np.frombuffer(least, "u1")
+            near = np.flatnonzero(likeness(values[:n], own) >= ALIKE) if n else ()
             out += [(leaders[k], doc) for k in near]
             if not len(near):
                 if n == len(values):
@@ -134,7 +144,7 @@ def _pairs_between(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator
         return pa.RecordBatch.from_arrays([pa.array(both.min(0)), pa.array(both.max(0))], ["leader", "member"])
 
     tile, n = None, 0
-    values, known, bands = np.empty((16, REPEATS), "u2"), np.empty((16, 3), "i8"), np.empty((16, REPEATS), "i8")
+    values, known, bands = np.empty((16, BINS), "u1"), np.empty((16, 3), "i8"), np.empty((16, REPEATS), "i8")
     for batch in batches:
         out, size = [], 0
         columns = ("band", "sketch", "low", "high", "part", "class_id", "doc_id", "least")
@@ -142,13 +152,13 @@ def _pairs_between(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator
         for *now, part, class_id, doc, least, sketched in zip(*(batch[c].to_pylist() for c in columns), sketches):
             if tile != now:
                 tile, n = now, 0
-            own = np.frombuffer(least, "u2")
+            own = np.frombuffer(least, "u1")
             if n:
-                alike = (values[:n] == own).sum(1)
+                alike = likeness(values[:n], own)
                 apart = known[:n, 1] != class_id
                 if now[2] != now[3]:
                     apart &= known[:n, 2] != part
-                near = np.flatnonzero(apart & (alike * 2 >= REPEATS))
+                near = np.flatnonzero(apart & (alike >= ALIKE))
                 if nearest and len(near):
                     near = near[[alike[near].argmax()]]
                 elif len(near):
@@ -229,7 +239,7 @@ def pairs_with_leaders(shared: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def pairs_between_classes(shared: DataFrame, texts: DataFrame, found: DataFrame, nearest: bool) -> DataFrame:
-    """``leader, member`` of texts that agree in half of the orders and stand in
+    """``leader, member`` of texts that look alike and stand in
     different classes; with ``nearest`` only the most alike for each text."""
     class_id = F.coalesce("class_id", "doc_id").alias("class_id")
     placed = shared.join(found, F.col("doc_id") == F.col("id"), "left").select("band", "sketch", "n", "doc_id", class_id)
@@ -278,9 +288,10 @@ def classes(links: DataFrame) -> DataFrame:
 
 
 def all_links(texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links that join all texts which share a sketch, agree in half of the
-    orders and align."""
+    """Links that join all texts which share a sketch, look alike and align."""
     shared = written(shared_sketches(texts), "sketches")
+    # Joined the same way at every size, so that all texts are shuffled once and only these again.
+    docs = written(docs.hint("merge").join(shared.select("doc_id").distinct(), "doc_id"), "texts")
     tested = written(pairs_with_leaders(shared, texts), "pairs")
     links = written(verified_links(tested, docs), "links")
     tested = tested.select(F.least("leader", "member").alias("leader"), F.greatest("leader", "member").alias("member"))
