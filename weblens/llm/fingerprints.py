@@ -4,7 +4,7 @@ Words are hashed, the hashes of K words in a row are combined by a rolling
 (cyclic) hash, and of every WINDOW such values in a row the smallest is kept,
 the rightmost of equal ones, with its position.  Two texts that share a passage
 of at least ``K + WINDOW - 1`` words therefore share a kept value, wherever the
-passage stands.  A shorter text keeps the smallest of the values it has, and a
+passage stands.  A shorter text keeps all the values it has, and a
 text of fewer than K words the hash of all its words.
 
 Defined results: a null text counts as empty; a text without words has an empty
@@ -43,7 +43,7 @@ def _rolling(hashes: Column) -> Column:
 
 def _kept(values: Column) -> Column:
     smallest = lambda i: F.array_min(F.slice(values, i + 1, WINDOW))
-    return F.array_distinct(_runs(values, WINDOW, smallest))
+    return F.array_distinct(F.when(F.size(values) < WINDOW, values).otherwise(_runs(values, WINDOW, smallest)))
 
 
 def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
