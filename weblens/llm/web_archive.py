@@ -11,7 +11,8 @@ state.  The index lists captures by URL key (host name turned round, then the
 path) and time.  Tasks sort the captures they read into runs; these are dealt
 out by ranges of key and time and merged by a tree of losers, with the runs on
 disk, so a partition may exceed memory.  Partitions in order give every URL's
-capture history.
+capture history.  Each entry names the archive and the place in it, counted in
+bytes after decompression, from which :func:`read_record` fetches the record.
 
 Defined results: a null page is empty, and empty and short payloads are never
 shared; a null URL becomes an empty one; pages without ``captured_at`` count as
@@ -25,6 +26,7 @@ import hashlib
 import pickle
 import tempfile
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from operator import itemgetter
 from urllib.parse import urlsplit
 
@@ -39,7 +41,7 @@ LEAST_SHARED = 1000
 RUN, BLOCK = 50_000, 500
 
 CAPTURES = ("url_key string, captured_at string, page_id bigint, payload_bytes bigint, payload_digest string, "
-            "record_type string, refers_to bigint")
+            "record_type string, refers_to bigint, archive string, position bigint")
 _names = [x.split()[0] for x in CAPTURES.split(", ")]
 _types = [pa.int64() if x.endswith("bigint") else pa.string() for x in CAPTURES.split(", ")]
 
@@ -83,10 +85,10 @@ def url_key(url: str) -> str:
     return f"{host}){parts.path or '/'}{'?' + parts.query if parts.query else ''}".lower()
 
 
-def parse(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of a stream that comes in pieces, which
-    may end anywhere."""
-    end, data, size, wanted = END.encode(), [], 0, 0
+def parse(pieces: Iterable[bytes]) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """Place, headers and block of each record of a stream that comes in pieces,
+    which may end anywhere."""
+    end, data, size, wanted, at = END.encode(), [], 0, 0, 0
     for piece in pieces:
         data.append(piece)
         size += len(piece)
@@ -101,7 +103,8 @@ def parse(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
             if len(rest) < length + len(end):
                 data, wanted = [joined], len(head) + len(end) + length + len(end)
                 break
-            yield headers, rest[:length]
+            yield at, headers, rest[:length]
+            at += len(head) + length + 2 * len(end)
             data, size, wanted = [rest[length + len(end):]], len(rest) - length - len(end), 0
 
 
@@ -123,10 +126,18 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 _order = itemgetter(0, 1, 2)
 
 
+def _archived(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, dict[str, str], bytes]]:
+    """Archive, place, headers and block of each record.  A task reads one archive after the other."""
+    rows = (x for b in batches for x in zip(b["archive"].to_pylist(), b["value"].to_pylist()))
+    for archive, parts in groupby(rows, itemgetter(0)):
+        for found in parse(value.encode() + END.encode() for _, value in parts):
+            yield archive, *found
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     run = []
-    for headers, block in parse(x.encode() + END.encode() for b in batches for x in b["value"].to_pylist()):
-        run.append(capture(headers, block))
+    for archive, at, headers, block in _archived(batches):
+        run.append((*capture(headers, block), archive, at))
         if len(run) == RUN:
             yield _batch(sorted(run, key=_order))
             run = []
@@ -190,9 +201,27 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(out)
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    text = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).option("lineSep", END).text(path)
+    return text.select("value", F.col("_metadata.file_name").alias("archive"))
+
+
 def capture_index(spark: SparkSession, path: str) -> DataFrame:
     """The captures in the archives under ``path``, by URL key and time over all
     partitions in order."""
-    stored = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).option("lineSep", END).text(path)
-    runs = stored.mapInArrow(_runs, CAPTURES)
+    runs = _stored(spark, path).mapInArrow(_runs, CAPTURES)
     return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(_merged, CAPTURES)
+
+
+def read_record(spark: SparkSession, path: str, archive: str, position: int) -> DataFrame:
+    """``headers, payload`` of the record that an index entry points to.  Only
+    its archive is read.  A revisit has no payload; the page it refers to has."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, at, headers, block in _archived(batches):
+            if at == position:
+                payload = block.partition(END.encode())[2]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([list(headers.items())], pa.map_(pa.string(), pa.string())), pa.array([payload])], ["headers", "payload"])
+
+    return _stored(spark, f"{path}/{archive}").mapInArrow(find, "headers map<string,string>, payload binary")
