@@ -7,6 +7,8 @@ Every job takes a session and the folder that holds the Parquet tables
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,15 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in ``spark.weblens.pseudonymKey``.  Where none is set, the session
+    gets a random one: its pseudonyms can't be turned back, nor linked with those
+    of other sessions."""
+    if not spark.conf.get(KEY_CONF, ""):
+        spark.conf.set(KEY_CONF, secrets.token_hex(32))
+    return spark.conf.get(KEY_CONF)
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's measures, failed rules as bits, and whether it stays."""
     ledger = quality_rules.with_ledger(documents(spark, root).select("doc_id", "text")).drop("text")
@@ -52,11 +63,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_with_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with its personal data replaced.  Set the key in
-    ``spark.weblens.pseudonymKey``; without one, a published default is used
-    and the pseudonyms can be turned back by anyone."""
-    key = spark.conf.get(KEY_CONF, "weblens")
-    return pseudonyms.with_pseudonyms(documents(spark, root).select("doc_id", "text"), key)
+    """Every document with its personal data replaced, by the key of :func:`pseudonym_key`."""
+    return pseudonyms.with_pseudonyms(documents(spark, root).select("doc_id", "text"), pseudonym_key(spark))
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
