@@ -46,11 +46,11 @@ STEPS = 300
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
-def _signs_of_bytes() -> dict[int, int]:
-    """The characters that byte-level vocabularies write for bytes: visible ones
-    stand for themselves, the others follow from 256 on."""
+def _signs_of_bytes() -> str:
+    """The characters that byte-level vocabularies write for bytes 0 to 255:
+    visible ones stand for themselves, the others follow from 256 on."""
     hidden = [*range(33), *range(127, 161), 173]
-    return {byte: 256 + k for k, byte in enumerate(hidden)}
+    return "".join(chr(256 + hidden.index(byte)) if byte in hidden else chr(byte) for byte in range(256))
 
 
 class Words(dict):
@@ -67,26 +67,30 @@ class Words(dict):
         self.tokenizer.encode_special_tokens = True
         self.type = "H" if self.tokenizer.get_vocab_size() <= 2**16 else "I"
         self.signs = _signs_of_bytes()
-        self.direct = all(self.of_letters(x) == self.prepared(x) for x in ("Word", "\u00c4\u00dfe\u0301\u0416", "\u65e5\u672c"))
+        self.direct = all(self.of_letters(self.lowered(x)) == self.prepared(x) for x in ("Word", "\u00c4\u00dfe\u0301\u0416", "\u65e5\u672c"))
         self.closing = self.direct and all(self.prepared(f"ab{x}") == self.prepared("ab") + self.prepared(x) for x in ",.")
 
     def prepared(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def lowered(self, text: str) -> str:
-        return "".join(map(str.lower, normalize("NFC", text)))
+        text = normalize("NFC", text)
+        # Sigma is the one letter whose small form depends on its neighbours.
+        return "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
 
-    def of_letters(self, text: str) -> list[int]:
-        return [x.id for x in self.tokenizer.model.tokenize(self.lowered(text).encode().decode("latin-1").translate(self.signs))]
+    def of_letters(self, lowered: str) -> list[int]:
+        signs = lowered if lowered.isascii() else lowered.encode().decode("latin-1").translate(self.signs)
+        return [x.id for x in self.tokenizer.model.tokenize(signs)]
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
         text = word.decode()
-        if self.closing and text[-1] in ",." and self.lowered(text[:-1]).isalpha():
+        lowered = self.lowered(text)
+        if self.closing and text[-1] in ",." and lowered[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         else:
-            ids = array(self.type, (self.of_letters if self.direct and self.lowered(text).isalpha() else self.prepared)(text)).tobytes()
+            ids = array(self.type, self.of_letters(lowered) if self.direct and lowered.isalpha() else self.prepared(text)).tobytes()
         self[word] = ids
         return ids
 
