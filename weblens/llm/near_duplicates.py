@@ -10,8 +10,8 @@ lead from one to the other.
 2. Documents that agree on a sketch form a group.  The group is read as a
    sorted stream, most central documents first (those whose sketches most
    others share).  A document is paired with each leader that looks alike: its
-   shingles are dealt into BINS bins, and the smallest ones of ALIKE of them
-   agree.  If there is none, it becomes a leader.  So a group of n copies gives
+   shingles are dealt into BINS bins, and the smallest ones of so many of them
+   agree that the texts may well be SIMILARITY alike.  If there is none, it becomes a leader.  So a group of n copies gives
    about n pairs, and texts only 0.6 alike give almost none.
 3. Each pair is aligned: the longest common subsequence of the two shingle
    sequences, within the band of offsets that a similarity of SIMILARITY
@@ -46,8 +46,9 @@ from weblens.session import new_work_dir
 
 SHINGLE, SIMILARITY = 5, 0.8
 REPEATS = 24
-#: Bins of shingles, and the share of them that must agree.  Of pairs 0.8 alike 99.7% pass, of pairs 0.6 alike 1%.
-BINS, ALIKE = 128, 0.7
+#: Bins of shingles, and by how many standard deviations the share of them that agree may fall short of SIMILARITY.
+#: Of pairs 0.8 alike 99.7% pass; of long texts 0.7 alike 15%, 0.6 alike none.
+BINS, BELOW = 256, 2.75
 #: Leaders whose texts are held together, and members aligned with them in one task.
 LEADERS, CHUNK = 64, 500
 #: Groups are compared in parts of about this many documents, two parts in a task.
@@ -86,7 +87,7 @@ def sketch(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows = np.arange(REPEATS)
     first = mixed.argmin(1)
     bins = np.full(BINS, 2**64 - 1, "u8")
-    np.minimum.at(bins, (mixed[0] >> np.uint64(57)).astype("i8"), mixed[0])
+    np.minimum.at(bins, (mixed[0] // np.uint64(2**64 // BINS)).astype("i8"), mixed[0])
     least = np.where(bins == 2**64 - 1, 0, 1 + (bins >> np.uint64(20)) % np.uint64(255)).astype("u1")
     mixed[rows, first] = np.uint64(2**64 - 1)
     second = mixed.argmin(1)
@@ -108,9 +109,13 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "digest", "sketches", "least"])
 
 
-def likeness(values: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Share of agreeing bins, of those that either side fills, for each row."""
-    return ((values == own) & (own > 0)).sum(1) / np.maximum(((values | own) > 0).sum(1), 1)
+def likeness(values: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Share of agreeing bins, of those that either side fills, for each row, and
+    whether it may be that of a pair SIMILARITY alike.  The fewer bins are filled,
+    the more the share varies, and the less is asked."""
+    filled = np.maximum(((values | own) > 0).sum(1), 1)
+    share = ((values == own) & (own > 0)).sum(1) / filled
+    return share, share >= SIMILARITY - BELOW * np.sqrt(SIMILARITY * (1 - SIMILARITY) / filled)
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +128,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 group, n = (band, key), 0
                 leaders.clear()
             own = np.frombuffer(least, "u1")
-            near = np.flatnonzero(likeness(values[:n], own) >= ALIKE) if n else ()
+            near = np.flatnonzero(likeness(values[:n], own)[1]) if n else ()
             out += [(leaders[k], doc) for k in near]
             if not len(near):
                 if n == len(values):
@@ -154,11 +159,11 @@ def _pairs_between(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator
                 tile, n = now, 0
             own = np.frombuffer(least, "u1")
             if n:
-                alike = likeness(values[:n], own)
+                alike, enough = likeness(values[:n], own)
                 apart = known[:n, 1] != class_id
                 if now[2] != now[3]:
                     apart &= known[:n, 2] != part
-                near = np.flatnonzero(apart & (alike >= ALIKE))
+                near = np.flatnonzero(apart & enough)
                 if nearest and len(near):
                     near = near[[alike[near].argmax()]]
                 elif len(near):
@@ -274,8 +279,9 @@ def classes(links: DataFrame) -> DataFrame:
     Each round points every id to the smallest class among its neighbours' and
     then to that class's own class, which halves the distances.  Rounds are
     written to the shared folder, so lost executors cost one round at most.
+    ``links`` are read in each, so they should be stored too.
     """
-    both = written(links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    both = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     found = written(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("a")).alias("class_id")), "classes")
     while True:
         near = both.join(found, both.b == found.id).groupBy("a").agg(F.min("class_id").alias("near"))
