@@ -47,7 +47,7 @@ from weblens.session import new_work_dir
 SHINGLE, SIMILARITY = 5, 0.8
 REPEATS = 24
 #: Bins of shingles, and by how many standard deviations the share of them that agree may fall short of SIMILARITY.
-#: Of pairs 0.8 alike 99.7% pass; of long texts 0.7 alike 15%, 0.6 alike none.
+#: By calculation 99.7% of pairs 0.8 alike pass; of long texts 0.7 alike 14%, 0.6 alike hardly any.
 BINS, BELOW = 256, 2.75
 #: Leaders whose texts are held together, and members aligned with them in one task.
 LEADERS, CHUNK = 64, 500
