@@ -113,6 +113,11 @@ def test_token_alignment(docs, texts):
     assert rows[86][0] == 0 and rows[88][0] > 0
 
 
+def test_aligned_batches_reach_python_one_by_one(docs):
+    plan = token_alignment.with_alignment(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "MapInArrow" not in plan.replace("FlatMapGroupsInArrow", "")
+
+
 def _running(ids: list[int], size: list[bytes]) -> list[int]:
     out, at = [], 0
     for x in ids:
