@@ -85,3 +85,13 @@ def test_scan_written_prunes_days(spark, small, tmp_path):
     lo, hi = 1772409600000, 1772496000000
     one_day = hist.scan_written(hist.read_history(spark, out), lo, hi)
     assert {str(r.reporttime) for r in one_day.collect()} <= {"2026-03-02"}
+
+
+def test_known_identities_are_left_out_without_a_join(spark):
+    # Hits made up for the test: one known, one with nulls known, one new and sent twice.
+    made = spark.createDataFrame(
+        [(1, "a", "s", "1", "i", 5), (2, None, "s", "1", None, 6), (3, "b", "s", "1", "i", 8), (3, "b", "s", "1", "i", 7)],
+        "sstime long, uvid string, ssid string, sscount string, cip string, offset long")
+    fresh = hist.one_per_identity(made, made.where("sstime < 3"))
+    assert [(r.sstime, r.offset) for r in fresh.collect()] == [(3, 7)]
+    assert "Join" not in fresh._jdf.queryExecution().optimizedPlan().toString()
