@@ -132,3 +132,12 @@ def test_session_fields(spark, small):
         ~F.col("token").startswith(F.concat("ssid", F.lit("_"), "sscount", F.lit("_")))
     ).count()
     assert tokens == 0
+
+
+def test_kept_lines_hold_only_used_text(spark):
+    lines = spark.createDataFrame([(0, i, v) for i, (v, _) in enumerate(LINES.values())], "partition int, offset bigint, line string")
+    whole = parsing.classify(lines.withColumn("arrival", F.lit(None).cast("timestamp")))
+    kept = parsing.without_unused_text(whole)
+    for part in (parsing.hits_from_classified, parsing.rejects_from_classified):
+        assert rows(part(kept)) == rows(part(whole))
+    assert kept.where("reason IS NULL AND (line IS NOT NULL OR _f[4] IS NOT NULL)").isEmpty()
