@@ -81,6 +81,13 @@ def test_similarity_join(docs, texts, monkeypatch):
     assert 1 < len({component[i] for i in range(40, 80)}) < 40
 
 
+def test_few_unneeded_texts_are_read_again(spark):
+    docs = spark.range(20000).selectExpr("id AS doc_id", "'ta re' AS text")
+    wanted = spark.range(0, 20000, 20).selectExpr("id AS doc_id")
+    kept = {r.doc_id for r in similarity_join.marked(docs, wanted.unionAll(wanted)).collect()}
+    assert kept >= set(range(0, 20000, 20)) and len(kept) < 1050
+
+
 def test_token_alignment(docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
     known = token_alignment.tokenizers(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")

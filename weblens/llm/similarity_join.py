@@ -35,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -47,6 +47,8 @@ GRAM, PERCENT = 4, 85
 GROUP, TOGETHER, CHUNK = 32, 32, 1000
 #: Counters of shingles, and the parts in which tasks add them up.
 SLOTS, PARTS = 2**21, 32
+#: Words of 64 bits in which wanted documents are marked.
+WORDS = 2**18
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -112,10 +114,20 @@ def document_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, "doc_id bigint, n bigint, digest binary, rare array<bigint>")
 
 
-def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``doc_id, digest, text`` of the documents in ``wanted`` (``doc_id, digest``)."""
+def marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``, and a few others.
+    Each wanted id sets one bit of a table of fixed size, so no text has to be
+    shuffled to tell that it is not needed."""
+    word, bit = F.expr(f"pmod(xxhash64(doc_id), {WORDS})"), F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id, 1), 64) as int))")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return docs.withColumn("word", word).join(F.broadcast(marks), "word").where(F.col("bits").bitwiseAND(bit) != 0).select(*docs.columns)
+
+
+def texts_of(docs: DataFrame, known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id, digest, text`` of the documents in ``known`` (``doc_id, digest``),
+    at least of those in ``wanted``."""
     # Always joined the same way, so that the cost grows with the input alone.
-    return docs.hint("merge").join(wanted, "doc_id").select("doc_id", "digest", "text")
+    return marked(docs, wanted).hint("merge").join(known, "doc_id").select("doc_id", "digest", "text")
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,17 +179,20 @@ def _first_link(own: np.ndarray, union: np.ndarray, starts: np.ndarray, whose: n
     return int(ids[good[0]]) if len(good) else None
 
 
-def links(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+def links(pairs: DataFrame, members: DataFrame, docs: DataFrame, known: DataFrame) -> DataFrame:
     """``a, b``: for each of ``pairs`` (``group, doc_id``) a document of the
     group that links with the other, if there is one.  ``members``: ``group,
-    doc_id``.  A document is sent once to each block of groups, not to each group."""
+    doc_id``.  ``known``: ``doc_id, digest``.  A document is sent once to each
+    block of groups, not to each group."""
     groups = pairs.select("group").distinct()
+    members = members.join(groups, "group")
+    texts = texts_of(docs, known, pairs.select("doc_id").unionAll(members.select("doc_id")))
     blocks = groups.count() // TOGETHER + 1
     block = F.pmod(F.xxhash64("group"), F.lit(blocks)).alias("block")
     queries = pairs.select(block, "group", "doc_id").groupBy("block", "doc_id").agg(F.collect_list("group").alias("groups"))
     chunks = queries.groupBy("block").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     each = queries.join(chunks, "block").select("block", F.pmod(F.xxhash64("doc_id"), "chunks").alias("chunk"), "doc_id", F.lit(None).cast("bigint").alias("group"), "groups")
-    held = members.join(groups, "group").select(block, "group", "doc_id").join(chunks, "block").select(
+    held = members.select(block, "group", "doc_id").join(chunks, "block").select(
         "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"), "doc_id", "group", F.lit(None).cast("array<bigint>").alias("groups"))
     rows = texts.join(each.unionByName(held), "doc_id").repartition("block", "chunk").sortWithinPartitions("block", "chunk", F.col("groups").isNotNull())
     return rows.select("block", "chunk", "doc_id", "group", "groups", "digest", "text").mapInArrow(_linked, "a bigint, b bigint")
@@ -186,8 +201,7 @@ def links(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
 def pairs_with_first(entries: DataFrame) -> DataFrame:
     """``group, doc_id``: each document with the first that has one of its
     shingles, if their sizes allow a link."""
-    first = entries.groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "rest")).alias("first"))
-    both = entries.join(first, "shingle").where("doc_id <> first.doc_id")
+    both = entries.where("doc_id <> first.doc_id")
     able = _can_link(F.col("n"), F.col("rest"), F.col("first.n"), F.col("first.n"), F.col("first.rest"))
     return both.where(able).select(F.col("first.doc_id").alias("group"), "doc_id").distinct()
 
@@ -234,16 +248,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     alone = membership.where("doc_id = first AND n > 0").select("doc_id", "digest")
     entries = made.join(alone, ["doc_id", "digest"]).select("doc_id", "n", F.posexplode("rare").alias("before", "shingle"))
     entries = entries.select("doc_id", "n", (F.col("n") - F.col("before")).alias("rest"), "shingle")
-    counted = entries.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1").select("shingle")
-    entries = written(entries.join(counted, "shingle"), "entries")
+    same = Window.partitionBy("shingle")
+    entries = entries.withColumns({"df": F.count("*").over(same), "first": F.min(F.struct("doc_id", "n", "rest")).over(same)})
+    entries = written(entries.where("df > 1").drop("df"), "entries")
     sizes = entries.select("doc_id", "n").distinct()
-    texts = written(texts_of(docs, alone.join(sizes.select("doc_id"), "doc_id", "left_semi")), "texts")
 
     pairs = written(pairs_with_first(entries), "pairs")
     leaders = pairs.select("group", F.col("group").alias("doc_id")).distinct()
-    found = written(links(pairs, leaders, texts), "links")
+    found = written(links(pairs, leaders, docs, alone), "links")
     placed = written(groups_of(classes(found), sizes), "groups")
     pairs = written(pairs_between_components(entries, placed), "pairs")
-    found = classes(found.unionByName(written(links(pairs, placed.select("group", "doc_id"), texts), "links")))
+    found = classes(found.unionByName(written(links(pairs, placed.select("group", "doc_id"), docs, alone), "links")))
     joined = membership.join(found, F.col("first") == F.col("id"), "left")
     return joined.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("class_id", "first").alias("component_id"))
