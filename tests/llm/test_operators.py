@@ -165,6 +165,23 @@ def test_near_duplicates_in_a_family_of_related_texts(spark):
     assert len(set(expected)) > 10
 
 
+@pytest.mark.parametrize("n", [20, 60, 165, 300])
+def test_texts_that_are_not_alike_enough_seldom_look_so(n):
+    pick = np.random.default_rng(n)
+
+    def look_alike(common: int) -> float:
+        passed = 0
+        for _ in range(400):
+            values = pick.integers(0, 2**63, n, dtype="u8")
+            own, other = np.split(values[common:], [(n - common) // 2])
+            (_, a), (_, b) = (near_duplicates.sketch(np.r_[values[:common], x]) for x in (own, other))
+            passed += int(near_duplicates.likeness(a[None], b)[1][0])
+        return passed / 400
+
+    assert look_alike(round(0.8 * n)) > 0.99
+    assert look_alike(round(0.7 * n)) < 0.3
+
+
 def test_chain_of_links_is_one_class(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(40, 30)], "a long, b long")
     assert {r.id: r.class_id for r in near_duplicates.classes(links).collect()} == {**dict.fromkeys(range(1, 21), 1), 30: 30, 40: 30}

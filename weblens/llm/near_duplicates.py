@@ -47,8 +47,9 @@ from weblens.session import new_work_dir
 SHINGLE, SIMILARITY = 5, 0.8
 REPEATS = 24
 #: Bins of shingles, and by how many standard deviations the share of them that agree may fall short of SIMILARITY.
-#: By calculation 99.7% of pairs 0.8 alike pass; of long texts 0.7 alike 14%, 0.6 alike hardly any.
-BINS, BELOW = 256, 2.75
+#: By calculation 99.7% of pairs 0.8 alike pass; of long texts 0.7 alike 14%, 0.6 alike hardly any.  Short texts
+#: have most of their shingles in the bins, so theirs tell more.
+BINS, BELOW = 256, 3.3
 #: Leaders whose texts are held together, and members aligned with them in one task.
 LEADERS, CHUNK = 64, 500
 #: Groups are compared in parts of about this many documents, two parts in a task.
@@ -109,13 +110,25 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "digest", "sketches", "least"])
 
 
+def _least_shares() -> np.ndarray:
+    """For each number of filled bins the least share of a pair that may be alike."""
+    filled = np.arange(BINS + 1).clip(1)
+    shingles_of_both = -BINS * np.log1p(-np.minimum(filled, BINS - 0.5) / BINS)
+    unseen = np.where(filled < BINS, 1 - filled / shingles_of_both, 1).clip(0)
+    return SIMILARITY - BELOW * np.sqrt(SIMILARITY * (1 - SIMILARITY) / filled * unseen) - 0.5 / filled
+
+
+_least_share = _least_shares()
+
+
 def likeness(values: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Share of agreeing bins, of those that either side fills, for each row, and
-    whether it may be that of a pair SIMILARITY alike.  The fewer bins are filled,
-    the more the share varies, and the less is asked."""
+    whether it may be that of a pair SIMILARITY alike.  The bins are a sample,
+    without repeats, of the shingles of both.  The fewer it has, the more the share
+    varies, and the less is asked; the more of all shingles it has, the less it varies."""
     filled = np.maximum(((values | own) > 0).sum(1), 1)
     share = ((values == own) & (own > 0)).sum(1) / filled
-    return share, share >= SIMILARITY - BELOW * np.sqrt(SIMILARITY * (1 - SIMILARITY) / filled)
+    return share, share >= _least_share[filled]
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
